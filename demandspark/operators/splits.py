@@ -61,7 +61,7 @@ def hash_split(df: DataFrame, key_cols: Sequence[str], train_frac: float = 0.8,
     return out.drop("_bucket")
 
 
-def _hashed(df: DataFrame, key_cols: Sequence[str], seed: int, buckets: int) -> DataFrame:
+def _hashed(df: DataFrame, key_cols: Sequence[str], seed, buckets: int) -> DataFrame:
     keys = _check_keys(df, key_cols)
     h = seeded_hash(key_text(df, keys), seed)
     width = HASH_SPACE // buckets
@@ -69,24 +69,30 @@ def _hashed(df: DataFrame, key_cols: Sequence[str], seed: int, buckets: int) ->
         "_b", F.least((F.col("_h") / F.lit(width)).cast("int"), F.lit(buckets - 1)))
 
 
-def _bucket_offsets(hashed: DataFrame) -> DataFrame:
-    """Rows per hash bucket and the rows in all earlier buckets (at most ``buckets`` rows)."""
-    counts = hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+def _bucket_offsets(hashed: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Rows per hash bucket and the rows in all earlier buckets (per group; at most
+    ``buckets`` rows per group)."""
+    counts = hashed.groupBy(*group_cols, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     return counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
 
 
-def seeded_rank(df: DataFrame, key_cols: Sequence[str], seed: int = 42,
-                rank_col: str = "rank", buckets: int = 65536) -> DataFrame:
-    """Add a 0-based rank in the seeded shuffled order of the key.
+def seeded_rank(df: DataFrame, key_cols: Sequence[str], seed=42, rank_col: str = "rank",
+                buckets: int = 65536, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Add a 0-based rank in the seeded shuffled order of the key (within each group).
 
-    The bucket-count table is bounded by ``buckets`` rows, so it is broadcast; the
-    numbering window is partitioned by bucket, each holding about n/buckets rows.
+    ``seed`` may be a column, e.g. a repeat number, to draw one order per group.
+    The bucket-count table is bounded by ``buckets`` rows per group, so it is
+    broadcast when there are no groups and joined otherwise; the numbering window
+    is partitioned by bucket, each holding about n/buckets rows.
     """
+    groups = list(group_cols)
     hashed = _hashed(df, key_cols, seed, buckets)
-    offsets = F.broadcast(_bucket_offsets(hashed).select("_b", "_offset"))
-    order = Window.partitionBy("_b").orderBy("_h", *key_cols)
-    ranked = hashed.join(offsets, "_b").withColumn(
+    offsets = _bucket_offsets(hashed, groups).select(*groups, "_b", "_offset")
+    if not groups:
+        offsets = F.broadcast(offsets)
+    order = Window.partitionBy(*groups, "_b").orderBy("_h", *key_cols)
+    ranked = hashed.join(offsets, [*groups, "_b"]).withColumn(
         rank_col, F.col("_offset") + F.row_number().over(order) - F.lit(1))
     return ranked.drop("_h", "_b", "_offset")
 
