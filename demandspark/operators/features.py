@@ -232,21 +232,23 @@ class OneHotDropFirst(Estimator):
         self.keep_input = keep_input
 
     def statistics(self, df: DataFrame) -> DataFrame:
-        """feature, level, position, dropped, output_column (feature + '_' + level)."""
+        """feature, level, position, dropped, output_column (feature + '_' + level).
+
+        One aggregation finds the distinct levels of all columns; positions are
+        assigned on the driver from that small table.
+        """
         _require(df, self.columns)
-        parts = []
+        pairs = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in self.columns)
+        levels = (df.selectExpr(f"stack({len(self.columns)}, {pairs}) as (feature, level)")
+                  .filter(F.col("level").isNotNull()).distinct().collect())
+        numeric = {c: isinstance(df.schema[c].dataType, NumericType) for c in self.columns}
+        rows = []
         for c in self.columns:
-            numeric = isinstance(df.schema[c].dataType, NumericType)
-            lv = df.select(F.col(c).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
-            sort_key = F.col("_v").cast("double") if numeric else F.col("_v").cast("string")
-            pos = F.row_number().over(Window.orderBy(sort_key)).cast("int")
-            parts.append(lv.select(F.lit(c).alias("feature"), F.col("_v").cast("string").alias("level"),
-                                   pos.alias("position")))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.select("feature", "level", "position", (F.col("position") == 1).alias("dropped"),
-                          F.when(F.col("position") > 1, F.concat_ws("_", "feature", "level")).alias("output_column"))
+            lv = [r["level"] for r in levels if r["feature"] == c]
+            lv.sort(key=(lambda v: (float(v), v)) if numeric[c] else None)
+            rows += [(c, v, i + 1, i == 0, None if i == 0 else f"{c}_{v}") for i, v in enumerate(lv)]
+        return df.sparkSession.createDataFrame(
+            rows, "feature string, level string, position int, dropped boolean, output_column string")
 
     def _fit(self, df: DataFrame) -> "OneHotModel":
         rows = sorted(self.statistics(df).collect(), key=lambda r: (self.columns.index(r["feature"]), r["position"]))
@@ -287,8 +289,10 @@ class DesignMatrix(Estimator):
 
     def __init__(self, kind: str = "glm", numeric: Sequence[str] = NUMERIC_FEATURES,
                  periods: Mapping[str, float] = CYCLICAL_PERIODS,
-                 binary: Sequence[str] = BINARY_FEATURES, categorical: Sequence[str] = ()):
+                 binary: Sequence[str] = BINARY_FEATURES, categorical: Sequence[str] = (),
+                 scale: bool | None = None):
         super().__init__()
+        self.scale = (kind == "glm") if scale is None else scale
         if kind not in ("glm", "tree"):
             raise ValueError(f"kind must be 'glm' or 'tree', got {kind!r}")
         self.kind = kind
@@ -311,7 +315,7 @@ class DesignMatrix(Estimator):
         med = MedianImputer(to_numeric).fit(enc)
         mode = ModeImputer(to_indicator).fit(enc) if to_indicator else ImputerModel({}, numeric=False)
         filled = mode.transform(med.transform(enc))
-        scaler = StandardScaler(to_numeric).fit(filled) if self.kind == "glm" else None
+        scaler = StandardScaler(to_numeric).fit(filled) if self.scale else None
         onehot = OneHotDropFirst(to_indicator, keep_input=True).fit(filled) if to_indicator else None
         return DesignMatrixModel(cyc, med, mode, scaler, onehot, [c for c in to_numeric if c in med.fill])
 

@@ -34,6 +34,20 @@ def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
                       bucket_col=None)
 
 
+def stored_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The split rows written once under the shared folder and read back.
+
+    Model fitting makes many passes; reading a compact stored table keeps each
+    pass from repeating the cleaning and deduplication shuffle.
+    """
+    from demandspark.session import run_dir
+    from demandspark.sources.results import write_table
+
+    path = f"{run_dir(spark, 'split')}/split"
+    write_table(split_rows(spark, tables_dir), path, partition_by=["sample"])
+    return spark.read.parquet(path)
+
+
 def train_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_rows(spark, tables_dir).filter(F.col("sample") == "train")
 
