@@ -59,7 +59,7 @@ def _hour_value(df: DataFrame) -> Column:
     dtype = df.schema["hour"].dataType
     if isinstance(dtype, NumericType):
         return F.col("hour").cast("double")
-    return F.try_cast(strip_space("hour"), "double")
+    return strip_space("hour").try_cast("double")
 
 
 def typed_readings(df: DataFrame) -> DataFrame:
@@ -92,8 +92,8 @@ def typed_readings(df: DataFrame) -> DataFrame:
     }).drop("_hour_t")
 
 
-def _clean_projection(typed: DataFrame) -> DataFrame:
-    return typed.select(
+def _clean_projection(typed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    return typed.select(*extra,
         "station_id", "city_code",
         F.col("_date").alias("date"), F.col("_hour").alias("hour"),
         *MEASURES, *CATEGORICAL,
@@ -130,6 +130,12 @@ def clean_readings(raw: DataFrame) -> CleanResult:
     return CleanResult(clean, quarantine, violations)
 
 
+def clean_lines(typed: DataFrame, order: tuple[str, ...], extra: tuple[str, ...] = ()) -> DataFrame:
+    """Valid typed rows reduced to the latest per key by ``order`` (which may use ``extra``)."""
+    valid = _clean_projection(typed.filter(F.col("_rule").isNull()), extra)
+    return latest_per_key(valid, KEY, order).select(*CLEAN_COLUMNS)
+
+
 def cleaned_readings(raw: DataFrame) -> DataFrame:
     """Only the cleaned rows of :func:`clean_readings`."""
     return clean_readings(raw).clean
