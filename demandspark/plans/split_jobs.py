@@ -13,7 +13,7 @@ from demandspark.operators.splits import kfold_assignment as kfold_op
 from demandspark.operators.splits import random_split_exact as random_split_op
 from demandspark.operators.splits import split_by_method as split_by_method_op
 from demandspark.plans.common import (MODULO, TRAIN_FRAC, cleaned, functioning, raw_readings, split_rows,
-                                      train_rows)
+                                      stored_split, train_rows)
 from demandspark.schema import CATEGORICAL, CLEAN_COLUMNS, CYCLICAL_PERIODS, DROP_COLUMNS, KEY, NUMERIC_FEATURES, TARGET
 from demandspark.session import run_dir
 from demandspark.sources.results import write_table
@@ -129,7 +129,7 @@ def one_hot_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _design(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
-    rows = split_rows(spark, tables_dir)
+    rows = stored_split(spark, tables_dir)
     model = DesignMatrix(kind).fit(rows.filter(F.col("sample") == "train"))
     out = model.transform(rows.withColumn("label", F.col(TARGET)))
     return out.select(*KEY, "sample", "label", *model.feature_columns)
