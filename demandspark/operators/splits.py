@@ -23,6 +23,13 @@ from pyspark.sql import functions as F
 from demandspark.functions.hashing import hash_bucket, key_text, seeded_hash
 
 HASH_SPACE = 2**60
+ROWS_PER_BUCKET = 200_000
+MAX_BUCKETS = 2**20
+
+
+def bucket_count(n: int) -> int:
+    """Hash buckets for ``n`` rows: about ``ROWS_PER_BUCKET`` rows per numbering window."""
+    return int(min(MAX_BUCKETS, max(16, -(-n // ROWS_PER_BUCKET))))
 
 
 def _check_fraction(train_frac: float) -> None:
@@ -78,15 +85,18 @@ def _bucket_offsets(hashed: DataFrame, group_cols: Sequence[str] = ()) -> DataFr
 
 
 def seeded_rank(df: DataFrame, key_cols: Sequence[str], seed=42, rank_col: str = "rank",
-                buckets: int = 65536, group_cols: Sequence[str] = ()) -> DataFrame:
+                buckets: int | None = None, group_cols: Sequence[str] = ()) -> DataFrame:
     """Add a 0-based rank in the seeded shuffled order of the key (within each group).
 
     ``seed`` may be a column, e.g. a repeat number, to draw one order per group.
-    The bucket-count table is bounded by ``buckets`` rows per group, so it is
-    broadcast when there are no groups and joined otherwise; the numbering window
-    is partitioned by bucket, each holding about n/buckets rows.
+    By default the bucket count follows the row count (:func:`bucket_count`), so
+    each numbering window holds about ``ROWS_PER_BUCKET`` rows at any scale; the
+    bucket-count table is bounded by the bucket count, so it is broadcast when
+    there are no groups and joined otherwise.
     """
     groups = list(group_cols)
+    if buckets is None:
+        buckets = bucket_count(df.count())
     hashed = _hashed(df, key_cols, seed, buckets)
     offsets = _bucket_offsets(hashed, groups).select(*groups, "_b", "_offset")
     if not groups:
@@ -99,13 +109,15 @@ def seeded_rank(df: DataFrame, key_cols: Sequence[str], seed=42, rank_col: str =
 
 def random_split_exact(df: DataFrame, key_cols: Sequence[str], train_frac: float = 0.8,
                        seed: int = 42, sample_col: str = "sample",
-                       buckets: int = 65536) -> DataFrame:
+                       buckets: int | None = None) -> DataFrame:
     """Seeded split with exactly ``round(train_frac * n)`` train rows (halves to even).
 
     Only the one bucket that straddles the cut is numbered; every other bucket is
     wholly train or wholly validation, so the table is never sorted as a whole.
     """
     _check_fraction(train_frac)
+    if buckets is None:
+        buckets = bucket_count(df.count())
     hashed = _hashed(df, key_cols, seed, buckets)
     offsets = _bucket_offsets(hashed)
     n = offsets.agg(F.sum("_n")).first()[0] or 0
@@ -124,7 +136,7 @@ def random_split_exact(df: DataFrame, key_cols: Sequence[str], train_frac: float
 
 
 def kfold_assignment(df: DataFrame, key_cols: Sequence[str], k: int = 5, seed: int = 42,
-                     fold_col: str = "fold", buckets: int = 65536) -> DataFrame:
+                     fold_col: str = "fold", buckets: int | None = None) -> DataFrame:
     """Add ``fold`` in 0..k-1: the seeded rank modulo k, so sizes differ by at most one."""
     if isinstance(k, bool) or int(k) != k or k < 2:
         raise ValueError(f"k must be an integer of at least 2, got {k!r}")

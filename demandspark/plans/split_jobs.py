@@ -27,10 +27,19 @@ def hash_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hash_split_op(v, KEY, TRAIN_FRAC, MODULO).select(*KEY, "bucket", "sample")
 
 
+def _stored_keys(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """The key columns of ``df`` written once and read back: the seeded rank makes
+    several passes (bucket counts, row count, numbering) over a small stored table
+    instead of repeating the cleaning shuffle each time."""
+    path = f"{run_dir(spark, name)}/keys"
+    write_table(df.select(*KEY), path)
+    return spark.read.parquet(path)
+
+
 def random_split_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seeded split of the functioning rows with exactly round(0.8 n) train rows."""
-    v = functioning(cleaned(spark, tables_dir))
-    return random_split_op(v, KEY, TRAIN_FRAC, SEED).select(*KEY, "sample")
+    keys = _stored_keys(spark, functioning(cleaned(spark, tables_dir)), "random-split")
+    return random_split_op(keys, KEY, TRAIN_FRAC, SEED).select(*KEY, "sample")
 
 
 def split_by_method(spark: SparkSession, tables_dir: str, method: str = "id_hash") -> DataFrame:
@@ -41,7 +50,8 @@ def split_by_method(spark: SparkSession, tables_dir: str, method: str = "id_hash
 
 def kfold_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five seeded folds of near-equal size over the training rows."""
-    return kfold_op(train_rows(spark, tables_dir), KEY, 5, SEED).select(*KEY, "fold")
+    keys = _stored_keys(spark, train_rows(spark, tables_dir), "kfold")
+    return kfold_op(keys, KEY, 5, SEED).select(*KEY, "fold")
 
 
 def functioning_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
