@@ -50,7 +50,8 @@ def split_by_method(spark: SparkSession, tables_dir: str, method: str = "id_hash
 
 def kfold_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five seeded folds of near-equal size over the training rows."""
-    keys = _stored_keys(spark, train_rows(spark, tables_dir), "kfold")
+    stored = stored_split(spark, tables_dir)
+    keys = stored.filter(F.col("sample") == "train").select(*KEY)
     return kfold_op(keys, KEY, 5, SEED).select(*KEY, "fold")
 
 
