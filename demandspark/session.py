@@ -3,13 +3,15 @@
 Jobs that persist intermediate tables (cleaned readings, the split table, merge
 targets, stream checkpoints) write them under the cluster's shared checkpoint
 folder, ``spark.checkpoint.dir``, so that every executor can read them back and
-lineage can be cut safely.  The folder is read from the session; a job never
-invents a machine-local one.
+lineage can be cut safely.  The folder is read from the session; a job on a cluster
+never invents a machine-local one.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,15 +41,17 @@ def build_session(master: str | None = None, app_name: str = "demandspark",
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Raises ``RuntimeError`` when the session has none: a cluster job must not
-    fall back to a folder that only one machine can see.
+    A session that runs on one machine gets a new folder there when it names none.
+    A cluster's session must name one: ``RuntimeError`` is raised rather than falling
+    back to a folder that only one machine can see.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        value = tempfile.mkdtemp(prefix="demandspark-")
+        spark.conf.set("spark.checkpoint.dir", value)
     return value.rstrip("/")
 
 
@@ -55,9 +59,3 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the shared folder."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_dir(spark)}/demandspark/{name}/{stamp}-{uuid.uuid4().hex[:10]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` write to the shared folder (idempotent)."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/demandspark/rdd-checkpoints")
