@@ -6,7 +6,9 @@ share a bucket.  A bucket may hold a large part of all rows, so its members are
 all paired: each is first compared with one member of the bucket, its hub.  Members
 that the verified links already join need no further comparison.  Where a bucket still
 holds several components, more members become hubs, sixteen times as many in each
-round, until every pair of the bucket is either compared or joined.
+round, until every pair of the bucket is compared, joined or ruled out.  A pair is ruled
+out when too many shingles of either document occur in no other open one: what is left
+for both to share can't reach the threshold.
 """
 
 from __future__ import annotations
@@ -129,6 +131,20 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .mapInArrow(verify, "hub long, id long"))
 
 
+def _own_shingles(texts: DataFrame) -> DataFrame:
+    """``(id, own)``: how many shingles a text shares with no other of these texts, if any."""
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            words = split_words(part.column("text"))
+            hashes = hash_strings(words.distinct)[words.codes]
+            sets = [shingle_hashes(hashes[a:b]) for a, b in zip(words.starts, words.starts[1:])]
+            ids = np.repeat(part.column("id").to_numpy(), [len(s) for s in sets])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(sets).view(np.int64))], ["id", "shingle"])
+
+    return (texts.mapInArrow(spread, "id long, shingle long").groupBy("shingle")
+            .agg(F.min("id").alias("id"), F.count("*").alias("n")).filter("n = 1").groupBy("id").agg(F.count("*").alias("own")))
+
+
 def _joined(members: DataFrame, texts: DataFrame) -> DataFrame:
     """``(id, label)`` of all members of shared buckets; similar members have the same label.
 
@@ -136,7 +152,7 @@ def _joined(members: DataFrame, texts: DataFrame) -> DataFrame:
     member's place in a random order (``turn``, from 0 to 1) and the bucket's first turn.
     """
     labels = stored(members.select("id").distinct().withColumn("label", F.col("id")), "labels")
-    done, hubs = -1, 0
+    done, hubs, own = -1, 0, None
     while True:
         def is_hub(reach: int):
             return (F.col("turn") == F.col("first_turn")) | (F.col("turn") * F.col("size") <= reach) if reach >= 0 else F.lit(False)
@@ -146,16 +162,25 @@ def _joined(members: DataFrame, texts: DataFrame) -> DataFrame:
                                                     F.first("size").alias("size"))
                          .filter("low <> high").filter(F.col("size") > max(done, 1)))
         rows = stored(rows.join(mixed_buckets.select("bucket"), "bucket").filter(~is_hub(done))
-                      .select("bucket", "id", "label", is_hub(hubs).alias("hub")), "open")
+                      .select("bucket", "id", "label", "n", is_hub(hubs).alias("hub")), "open")
         if not rows.limit(1).count():
             return labels
-        hub = rows.filter("hub").select("bucket", F.col("id").alias("hub_id"), F.col("label").alias("hub_label"))
+        if hubs and own is None:
+            own = stored(_own_shingles(texts.join(rows.select("id").distinct(), "id", "left_semi")), "own-shingles")
+        # ``most``: what a document can share with another one at all
+        rows = rows.withColumn("most", F.col("n")) if own is None else rows.join(own, "id", "left").withColumn(
+            "most", F.col("n") - F.coalesce("own", F.lit(0)))
+        rows = rows.filter(100 * F.col("most") >= PERCENT * F.col("n"))
+        hub = rows.filter("hub").select("bucket", F.col("id").alias("hub_id"), F.col("label").alias("hub_label"),
+                                        F.col("n").alias("hub_n"), F.col("most").alias("hub_most"))
+        common = F.least("most", "hub_most")
         pairs = (rows.join(hub, "bucket").filter("label <> hub_label AND (NOT hub OR hub_id < id)")
+                 .filter(100 * common >= PERCENT * (F.col("n") + F.col("hub_n") - common))
                  .select(F.col("hub_id").alias("hub"), "id").distinct())
         links = stored(_verified(pairs, texts), "near-links")
-        own = labels.select("id", F.col("label").alias("a"))
-        other = labels.select(F.col("id").alias("hub"), F.col("label").alias("b"))
-        roots = component_roots(links.join(own, "id").join(other, "hub").select("a", "b").filter("a <> b"))
+        near = labels.select("id", F.col("label").alias("a"))
+        far = labels.select(F.col("id").alias("hub"), F.col("label").alias("b"))
+        roots = component_roots(links.join(near, "id").join(far, "hub").select("a", "b").filter("a <> b"))
         labels = stored(labels.join(roots.withColumnRenamed("node", "label"), "label", "left")
                         .select("id", F.coalesce("root", "label").alias("label")), "labels")
         done, hubs = hubs, max(1, hubs) * HUB_GROWTH
@@ -174,7 +199,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     signed = stored(texts.mapInArrow(_sign, "id long, n_shingles long, set_key binary, bands array<long>"), "signatures")
     classes = stored(signed.filter("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("first_id")), "classes")
     buckets = (signed.join(classes.select(F.col("first_id").alias("id")), "id", "left_semi")
-               .select("id", F.explode("bands").alias("bucket"))
+               .select("id", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
                .withColumn("turn", F.abs(F.xxhash64("id") % 2**40) / F.lit(float(2**40))))
     shared = (buckets.groupBy("bucket").agg(F.count("*").alias("size"), F.min("turn").alias("first_turn"))
               .filter("size > 1"))
