@@ -6,9 +6,10 @@ word's own discounted share counts, times a weight of the first word that makes
 probabilities after it add up to one.  Words that training lacks share what discounting
 has left over.
 
-Counts and weights are stored as tables, partitioned by the order of the n-gram, and
-joined to the tokens.  Frequent words, whose number has a bound, are broadcast; the
-tokens of all other words are shuffled to the words' counts.
+Counts and weights are stored as tables, partitioned by the order of the n-gram.  Each
+token looks them up.  Tables of a bounded size are sent to the tasks as sorted arrays,
+others joined by a shuffle.  Frequent words, whose number has a bound, are always sent;
+only the tokens of the other words are shuffled to the words' counts.
 """
 
 from __future__ import annotations
@@ -46,11 +47,40 @@ def _sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return tokens, contexts, mixed(contexts * np.uint64(0x9E3779B97F4A7C15) + tokens), np.diff(words.starts) + 1
 
 
-def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in text_slices(batches):
-        *columns, sizes = _sequences(part.column("text"))
-        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(part.column("id").to_numpy(), sizes)),
-                                          *(pa.array(c.view(np.int64)) for c in columns)], ["id", "word", "context", "pair"])
+def _tokens(texts: DataFrame, **tables: DataFrame) -> DataFrame:
+    """A row for each token with its ``id``, ``word``, ``context`` and ``pair``, left-joined to the tables.
+
+    A table is named for its key, one of these columns; its other columns are doubles.
+    """
+    small, large = {}, []
+    for key, table in tables.items():
+        if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+            rows = table.toArrow()
+            keys = rows.column(key).to_numpy()
+            order = np.argsort(keys)
+            values = {c: rows.column(c).to_numpy()[order] for c in table.columns if c != key}
+            small[key] = texts.sparkSession.sparkContext.broadcast((keys[order], values))
+        else:
+            large.append((key, table))
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            *hashes, sizes = _sequences(part.column("text"))
+            columns = {"id": np.repeat(part.column("id").to_numpy(), sizes),
+                       **dict(zip(("word", "context", "pair"), (h.view(np.int64) for h in hashes)))}
+            for key, table in small.items():
+                keys, values = table.value
+                at = np.minimum(np.searchsorted(keys, columns[key]), max(len(keys) - 1, 0))
+                missing = keys[at] != columns[key] if len(keys) else np.ones(len(at), bool)
+                for name, value in values.items():
+                    columns[name] = pa.array(value[at] if len(keys) else np.zeros(len(at)), mask=missing)
+            yield pa.RecordBatch.from_pydict({name: pa.array(c) for name, c in columns.items()})
+
+    found = "".join(f", {c} double" for key in small for c in tables[key].columns if c != key)
+    tokens = texts.mapInArrow(spread, _TOKEN + found)
+    for key, table in large:
+        tokens = tokens.join(table, key, "left")
+    return tokens
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,10 +102,6 @@ def discounts(counts: DataFrame, most: int = DISCOUNTED) -> Column:
     return reduced
 
 
-def _bounded(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def held_out(id_col: Column) -> Column:
     """A fifth of all documents, which the model never learns from."""
     return F.crc32(id_col.cast("string")) % 5 == 1
@@ -102,33 +128,32 @@ def text_scores(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     share = discounts(words) / (total + 1)
     unknown = 1 - (words.agg(F.sum(share)).first()[0] or 0.0)
-    words = words.select(F.col("gram").alias("word"), "n", share.alias("p"))
-    pairs = pairs.select(F.col("gram").alias("pair"), F.col("n").alias("n_pair"), discounts(pairs).alias("kept"))
+    words = words.select(F.col("gram").alias("word"), F.col("n").cast("double").alias("n"), share.alias("p"))
+    pairs = pairs.select(F.col("gram").alias("pair"), F.col("n").cast("double").alias("n_pair"), discounts(pairs).alias("kept"))
     frequent = F.col("n") * BROADCAST_ROWS >= total
-    head, tail = F.broadcast(words.filter(frequent)), words.filter(~frequent)
 
     # What the known pairs after a word take, and what their second words would get by themselves.  A pair seen
     # n times adds an nth of its part each time.  Its second word occurs at least as often as the pair.
-    likely = _bounded(words.filter(F.col("n") >= least_pair).select("word", "p"))
-    followed = (taught.mapInArrow(_tokens, _TOKEN).join(_bounded(pairs), "pair").join(likely, "word").groupBy("context")
+    likely = words.filter(F.col("n") >= least_pair).select("word", "p")
+    followed = (_tokens(taught, pair=pairs, word=likely).filter("kept IS NOT NULL").groupBy("context")
                 .agg(F.sum(F.col("kept") / F.col("n_pair")).alias("taken"), F.sum(F.col("p") / F.col("n_pair")).alias("covered")))
-    starts = spark.createDataFrame([(int(_START), taught.count())], "context long, seen long")
+    starts = spark.createDataFrame([(int(_START), float(taught.count()))], "context long, seen double")
     seen = words.select(F.col("word").alias("context"), F.col("n").alias("seen")).union(starts)
-    contexts = stored(followed.join(seen, "context").select(
+    weights = stored(followed.join(seen, "context").select(
         "context", F.log10(F.col("seen") + 1).alias("log_seen"),
         F.log10((1 - F.col("taken") / (F.col("seen") + 1)) / (1 - F.col("covered"))).alias("log_weight")), "backoff-weights")
 
-    tokens = identified(docs, id_col, text_col).mapInArrow(_tokens, _TOKEN)
-    known_pairs, weights = _bounded(pairs.select("pair", F.log10("kept").alias("log_kept"))), _bounded(contexts)
-    common = tokens.join(head, "word")
-    rare = tokens.join(head.select("word"), "word", "left_anti").join(tail, "word", "left")
+    tokens = _tokens(identified(docs, id_col, text_col), word=words.filter(frequent), context=weights,
+                     pair=pairs.select("pair", F.log10("kept").alias("log_kept")))
+    common = tokens.filter("n IS NOT NULL")
+    rare = tokens.filter("n IS NULL").drop("n", "p").join(words.filter(~frequent), "word", "left")
     single = F.log10(F.coalesce("p", F.lit(unknown)))
     base = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / (total + 0.5 * (distinct + 1)))
 
     def summed(part: DataFrame) -> DataFrame:
-        return (part.join(known_pairs, "pair", "left").join(weights, "context", "left").groupBy("id").agg(
+        return part.groupBy("id").agg(
             F.count("*").alias("n_tokens"), F.count("n").alias("n_known"), F.sum(base).alias("base_score"),
-            F.sum(F.coalesce(F.col("log_kept") - F.col("log_seen"), F.coalesce("log_weight", F.lit(0.0)) + single)).alias("score")))
+            F.sum(F.coalesce(F.col("log_kept") - F.col("log_seen"), F.coalesce("log_weight", F.lit(0.0)) + single)).alias("score"))
 
     return (summed(common).union(summed(rare)).groupBy("id")
             .agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
