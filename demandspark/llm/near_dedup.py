@@ -3,7 +3,8 @@
 Documents are sets of word shingles.  Equal sets form a class, and only one member of
 each class goes on.  Signatures are cut into bands; documents that agree in a band
 share a bucket.  A bucket may hold a large part of all rows, so its members are not
-all paired: each is first compared with one member of the bucket, its hub.  Members
+all paired: each is first compared with one member of the bucket, its hub, which is the
+one that shares most buckets and so likely is the text that others were made from.  Members
 that the verified links already join need no further comparison.  Where a bucket still
 holds several components, more members become hubs, sixteen times as many in each
 round, until every pair of the bucket is compared, joined or ruled out.  A pair is ruled
@@ -31,6 +32,8 @@ PERCENT = 75
 SIGNATURE = 128
 BAND_ROWS = 4
 HUB_GROWTH = 16
+#: Up to so many ids are broadcast to pick their texts; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 
 _STEP_BITS = 24
 _CHUNK = 1 << 16
@@ -148,14 +151,15 @@ def _own_shingles(texts: DataFrame) -> DataFrame:
 def _joined(members: DataFrame, texts: DataFrame) -> DataFrame:
     """``(id, label)`` of all members of shared buckets; similar members have the same label.
 
-    ``members`` has a row for each bucket and member with the bucket's size, the
-    member's place in a random order (``turn``, from 0 to 1) and the bucket's first turn.
+    ``members`` has a row for each bucket and member with the bucket's size, the member's
+    place in a random order (``turn``, from 0 to 1), its number of shingles (``n``) and
+    whether it is the bucket's ``first`` hub.
     """
     labels = stored(members.select("id").distinct().withColumn("label", F.col("id")), "labels")
     done, hubs, own = -1, 0, None
     while True:
         def is_hub(reach: int):
-            return (F.col("turn") == F.col("first_turn")) | (F.col("turn") * F.col("size") <= reach) if reach >= 0 else F.lit(False)
+            return F.col("first") | (F.col("turn") * F.col("size") <= reach) if reach >= 0 else F.lit(False)
 
         rows = members.join(labels, "id")
         mixed_buckets = (rows.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"),
@@ -201,10 +205,16 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     buckets = (signed.join(classes.select(F.col("first_id").alias("id")), "id", "left_semi")
                .select("id", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
                .withColumn("turn", F.abs(F.xxhash64("id") % 2**40) / F.lit(float(2**40))))
-    shared = (buckets.groupBy("bucket").agg(F.count("*").alias("size"), F.min("turn").alias("first_turn"))
-              .filter("size > 1"))
+    buckets = buckets.repartition("bucket")  # serves both the count and the join
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     members = stored(buckets.join(shared, "bucket"), "buckets")
-    candidates = stored(texts.join(members.select("id").distinct(), "id", "left_semi"), "candidates")
+    ids = stored(members.groupBy("id").agg(F.sum("size").alias("weight")), "candidate-ids")
+    weighed = members.join(ids, "id")
+    first = weighed.groupBy("bucket").agg(F.max(F.struct("weight", "turn")).alias("top"))
+    members = stored(weighed.join(first, "bucket").withColumn("first", F.struct("weight", "turn") == F.col("top"))
+                     .drop("weight", "top"), "members")
+    few = ids.count() <= BROADCAST_IDS
+    candidates = stored(texts.join(F.broadcast(ids.select("id")) if few else ids, "id", "left_semi"), "candidates")
     labels = _joined(members, candidates)
     grouped = classes.join(labels, classes["first_id"] == labels["id"], "left").select(
         "set_key", F.coalesce("label", "first_id").alias("component_id"))
