@@ -15,7 +15,7 @@ class ChunkIds:
     the memory without changing any result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], most: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], most: int = 1_500_000):
         self._encode, self._most = encode, most
         self._forget()
 
@@ -29,7 +29,7 @@ class ChunkIds:
         if len(self._place) > self._most:
             self._forget()
         flat = [chunk for text in texts for chunk in text]
-        new = [chunk for chunk in dict.fromkeys(flat) if chunk not in self._place]
+        new = list(set(flat).difference(self._place))
         if new:
             ids = self._encode(new)
             self._place.update(zip(new, range(len(self._place), len(self._place) + len(new))))
