@@ -90,9 +90,8 @@ def pearson_from_moments(m: dict[str, np.ndarray]) -> np.ndarray:
         cov = sxy / n - mean_i * mean_j
         var_i = sxx / n - mean_i ** 2
         var_j = sxx.T / n - mean_j ** 2
-        scale = np.maximum(np.abs(sxx / n), np.abs(sxx.T / n))
-        tiny = 1e-12 * np.maximum(scale, 1e-300)
-        defined = (n > 1) & (var_i > tiny) & (var_j > tiny)
+        # Each variance is judged by its own column's magnitude: the columns may differ in scale.
+        defined = (n > 1) & (var_i > 1e-12 * sxx / n) & (var_j > 1e-12 * sxx.T / n)
         r = np.where(defined, cov / np.sqrt(np.where(defined, var_i * var_j, 1.0)), np.nan)
     r = np.clip(r, -1.0, 1.0)
     diag = np.diag(defined).copy()

@@ -76,7 +76,7 @@ def clean_batch(spark: SparkSession, batch: DataFrame, epoch: int, paths: Stream
     if with_totals and table_exists(spark, paths.cleaned):
         touched = clean.select("date").distinct()
         current = spark.read.parquet(paths.cleaned).join(touched, "date", "left_semi")
-        totals = city_hour_totals(current).repartition("date")
+        totals = city_hour_totals(current).hint("rebalance", "date")
         (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date").parquet(paths.totals))
 
