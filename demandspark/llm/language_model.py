@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandspark.llm.common import documents, identified, stored
-from demandspark.llm.words import hash_strings, mixed, split_words, text_slices
+from demandspark.llm.words import SLICE_BYTES, hash_strings, mixed, split_words, text_slices
 from demandspark.session import run_dir
 
 #: Pairs seen less often have no estimate of their own.
@@ -64,7 +64,7 @@ def _tokens(texts: DataFrame, **tables: DataFrame) -> DataFrame:
             large.append((key, table))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, max_bytes=SLICE_BYTES // 4):  # a token takes far more room here than in the text
             *hashes, sizes = _sequences(part.column("text"))
             columns = {"id": np.repeat(part.column("id").to_numpy(), sizes),
                        **dict(zip(("word", "context", "pair"), (h.view(np.int64) for h in hashes)))}
