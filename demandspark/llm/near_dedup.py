@@ -177,9 +177,15 @@ def _joined(members: DataFrame, texts: DataFrame) -> DataFrame:
         rows = rows.filter(100 * F.col("most") >= PERCENT * F.col("n"))
         hub = rows.filter("hub").select("bucket", F.col("id").alias("hub_id"), F.col("label").alias("hub_label"),
                                         F.col("n").alias("hub_n"), F.col("most").alias("hub_most"))
+        if hubs:  # a pair may meet in many buckets; it is formed only in the first in which the hub is one
+            rows = rows.join(rows.groupBy("id").agg(F.collect_list("bucket").alias("places")), "id")
+            hub = hub.join(hub.groupBy("hub_id").agg(F.collect_list("bucket").alias("hub_places")), "hub_id")
+            once = F.array_min(F.array_intersect("places", "hub_places")) == F.col("bucket")
+        else:
+            once = F.lit(True)
         common = F.least("most", "hub_most")
         pairs = (rows.join(hub, "bucket").filter("label <> hub_label AND (NOT hub OR hub_id < id)")
-                 .filter(100 * common >= PERCENT * (F.col("n") + F.col("hub_n") - common))
+                 .filter(100 * common >= PERCENT * (F.col("n") + F.col("hub_n") - common)).filter(once)
                  .select(F.col("hub_id").alias("hub"), "id").distinct())
         links = stored(_verified(pairs, texts), "near-links")
         near = labels.select("id", F.col("label").alias("a"))
