@@ -9,7 +9,8 @@ that the verified links already join need no further comparison.  Where a bucket
 holds several components, more members become hubs, sixteen times as many in each
 round, until every pair of the bucket is compared, joined or ruled out.  A pair is ruled
 out when too many shingles of either document occur in no other open one: what is left
-for both to share can't reach the threshold.
+for both to share can't reach the threshold.  It is also ruled out when the parity
+sketches of both differ in more places than two similar sets can differ in elements.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ PERCENT = 75
 SIGNATURE = 128
 BAND_ROWS = 4
 HUB_GROWTH = 16
+#: Words of 64 bits in a parity sketch.
+SKETCH_WORDS = 32
 #: Up to so many ids are broadcast to pick their texts; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -148,6 +151,29 @@ def _own_shingles(texts: DataFrame) -> DataFrame:
             .agg(F.min("id").alias("id"), F.count("*").alias("n")).filter("n = 1").groupBy("id").agg(F.count("*").alias("own")))
 
 
+def parity_sketch(elements: np.ndarray) -> np.ndarray:
+    """``SKETCH_WORDS`` integers whose bits tell whether an odd number of the elements fell on them.
+
+    An element that only one of two sets has changes one bit, so two sketches never
+    differ in more bits than their sets do in elements.
+    """
+    bits = SKETCH_WORDS * 64
+    odd = np.bincount((elements % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _sketches(texts: DataFrame) -> DataFrame:
+    """``(id, sketch)`` of each text's shingles."""
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            words = split_words(part.column("text"))
+            hashes = hash_strings(words.distinct)[words.codes]
+            rows = [parity_sketch(shingle_hashes(hashes[a:b])) for a, b in zip(words.starts, words.starts[1:])]
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(rows, pa.list_(pa.int64()))], ["id", "sketch"])
+
+    return texts.mapInArrow(sketch, "id long, sketch array<long>")
+
+
 def _joined(members: DataFrame, texts: DataFrame) -> DataFrame:
     """``(id, label)`` of all members of shared buckets; similar members have the same label.
 
@@ -156,7 +182,7 @@ def _joined(members: DataFrame, texts: DataFrame) -> DataFrame:
     whether it is the bucket's ``first`` hub.
     """
     labels = stored(members.select("id").distinct().withColumn("label", F.col("id")), "labels")
-    done, hubs, own = -1, 0, None
+    done, hubs, traits = -1, 0, None
     while True:
         def is_hub(reach: int):
             return F.col("first") | (F.col("turn") * F.col("size") <= reach) if reach >= 0 else F.lit(False)
@@ -169,23 +195,26 @@ def _joined(members: DataFrame, texts: DataFrame) -> DataFrame:
                       .select("bucket", "id", "label", "n", is_hub(hubs).alias("hub")), "open")
         if not rows.limit(1).count():
             return labels
-        if hubs and own is None:
-            own = stored(_own_shingles(texts.join(rows.select("id").distinct(), "id", "left_semi")), "own-shingles")
+        if hubs and traits is None:
+            unsettled = texts.join(rows.select("id").distinct(), "id", "left_semi")
+            traits = stored(_sketches(unsettled).join(_own_shingles(unsettled), "id", "left"), "traits")
         # ``most``: what a document can share with another one at all
-        rows = rows.withColumn("most", F.col("n")) if own is None else rows.join(own, "id", "left").withColumn(
+        rows = rows.withColumn("most", F.col("n")) if traits is None else rows.join(traits, "id").withColumn(
             "most", F.col("n") - F.coalesce("own", F.lit(0)))
         rows = rows.filter(100 * F.col("most") >= PERCENT * F.col("n"))
-        hub = rows.filter("hub").select("bucket", F.col("id").alias("hub_id"), F.col("label").alias("hub_label"),
-                                        F.col("n").alias("hub_n"), F.col("most").alias("hub_most"))
+        hub = rows.filter("hub").select("bucket", *(F.col(c).alias(f"hub_{c}") for c in rows.columns if c not in ("bucket", "hub")))
         if hubs:  # a pair may meet in many buckets; it is formed only in the first in which the hub is one
             rows = rows.join(rows.groupBy("id").agg(F.collect_list("bucket").alias("places")), "id")
             hub = hub.join(hub.groupBy("hub_id").agg(F.collect_list("bucket").alias("hub_places")), "hub_id")
-            once = F.array_min(F.array_intersect("places", "hub_places")) == F.col("bucket")
+            apart = sum(F.bit_count(F.get("sketch", F.lit(k)).bitwiseXOR(F.get("hub_sketch", F.lit(k)))) for k in range(SKETCH_WORDS))
+            both = F.col("n") + F.col("hub_n")
+            possible = ((100 * (both - apart) >= PERCENT * (both + apart))
+                        & (F.array_min(F.array_intersect("places", "hub_places")) == F.col("bucket")))
         else:
-            once = F.lit(True)
+            possible = F.lit(True)
         common = F.least("most", "hub_most")
         pairs = (rows.join(hub, "bucket").filter("label <> hub_label AND (NOT hub OR hub_id < id)")
-                 .filter(100 * common >= PERCENT * (F.col("n") + F.col("hub_n") - common)).filter(once)
+                 .filter(100 * common >= PERCENT * (F.col("n") + F.col("hub_n") - common)).filter(possible)
                  .select(F.col("hub_id").alias("hub"), "id").distinct())
         links = stored(_verified(pairs, texts), "near-links")
         near = labels.select("id", F.col("label").alias("a"))

@@ -39,6 +39,18 @@ def test_exact_groups(spark):
     assert exact_dedup.exact_groups(frame(spark, [])).count() == 0
 
 
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(3)
+    empty = near_dedup.parity_sketch(np.zeros(0, np.uint64))
+    assert len(empty) == near_dedup.SKETCH_WORDS and not empty.any()
+    for size in (1, 5, 100, 3000):
+        a = np.unique(rng.integers(0, 2**63, size).astype(np.uint64))
+        b = np.unique(np.concatenate([a[size // 5:], rng.integers(0, 2**63, size // 4).astype(np.uint64)]))
+        bits = sum(int(x).bit_count() for x in (near_dedup.parity_sketch(a) ^ near_dedup.parity_sketch(b)).view(np.uint64))
+        apart = len(np.setxor1d(a, b))
+        assert bits <= apart and (size > 100 or bits >= 0.9 * apart)
+
+
 def test_near_groups_equal_brute_force(spark):
     rows, base = [], prose(1, 120)
     for k in range(60):
