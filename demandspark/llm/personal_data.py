@@ -25,8 +25,6 @@ from demandspark.llm.words import split_words, text_slices
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Words to each side of an entity that count as occurring with it.
 REACH = 8
-#: Documents in which a term has to stand beside an entity before it is judged.
-LEAST_DOCUMENTS = 3
 GENERALISE_AT, REMOVE_AT = 0.7, 0.9
 #: Candidate terms up to this number are sent to all executors; more are joined by a shuffle.
 BROADCAST_TERMS = 500_000
@@ -132,14 +130,13 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 [pa.array(list(terms)), pa.array(np.bincount(pairs % len(terms), minlength=len(terms)))], ["term", "n"])
 
 
-def disclosures(near: DataFrame, texts: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
-    """``(entity, term, disclosure)`` of terms that stand beside an entity in at least ``least`` documents.
+def disclosures(near: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(entity, term, disclosure)`` of all terms that stand beside an entity, be it in a single document.
 
     ``near`` has the neighbours found in each text.  An entity occurs in as many
     documents as the neighbour it is seen with most often, at least.
     """
-    together = stored(near.groupBy("entity", "term").agg(F.sum(F.col("first").cast("long")).alias("both"))
-                      .filter(F.col("both") >= least), "together")
+    together = stored(near.groupBy("entity", "term").agg(F.sum(F.col("first").cast("long")).alias("both")), "together")
     terms = together.select("term").distinct()
     if together.limit(BROADCAST_TERMS + 1).count() <= BROADCAST_TERMS:
         terms = F.broadcast(terms)

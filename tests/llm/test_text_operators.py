@@ -103,6 +103,14 @@ def test_personal_data_and_revealing_terms(spark):
     assert clean[1] == "the  wrote to [email] number 1" and clean[900] == "" and clean[10] == rows[4][1]
 
 
+def test_an_entity_in_one_document_has_revealing_terms(spark):
+    # invented address and name
+    rows = [(0, "the beekeeper wrote to ann@mail.example.org today")]
+    rows += [(k, "the note was wrote to all today " + " ".join(prose(k, 9))) for k in range(1, 60)]
+    terms = personal_data.revealing_spans(frame(spark, rows)).filter("size(terms) > 0").collect()
+    assert [(r["id"], [rows[0][1][t["start"]:t["end"]] for t in r["terms"]]) for r in terms] == [(0, ["beekeeper"])]
+
+
 def test_backoff_model_equals_brute_force_and_adds_up_to_one(spark):
     corpus = [(k, " ".join(random.Random(k).choices(WORDS[:12], range(12, 0, -1), k=40))) for k in range(60)]
     chains = [["<s>", *t.split(), "</s>"] for _, t in corpus]
