@@ -6,7 +6,7 @@ meant.  How much a term reveals is estimated from the whole corpus.  With p as a
 of the documents, ``log(p(term, entity) / (p(term) p(entity)))`` is the information that
 the term gives about a protected entity, and ``-log p(entity)`` all there is.  Their ratio
 is the term's disclosure.  Terms above one threshold are generalised, above a second
-one removed.
+one removed, wherever they stand in a document that holds the entity.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _EDGES = re.compile(r"^\W+|\W+$")
 _SPAN = "struct<start:int,kind:int,end:int>"
+_MARKED = "struct<start:int,kind:int,end:int,disclosure:double>"
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -81,8 +82,11 @@ def as_term(word: str) -> str:
     return word if any(map(str.isalpha, word)) else ""
 
 
-def neighbours(text: str, spans: list[tuple[int, int, int]], reach: int = REACH) -> list[tuple[str, str, int, int, bool]]:
-    """``(entity, term, start, end, first)`` of the words around each span; ``first`` for a pair's first time in the text."""
+def free_words(text: str, spans: list[tuple[int, int, int]]) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
+    """``(term, start, end)`` of each word, and ``(entity, low, high)`` with the range of words that each span touches.
+
+    Words that belong to a span or have no letter get the term ''.
+    """
     words = [(m.start(), m.end()) for m in _WORD.finditer(text)]
     starts = [a for a, _ in words]
     free = np.ones(len(words), bool)
@@ -91,30 +95,59 @@ def neighbours(text: str, spans: list[tuple[int, int, int]], reach: int = REACH)
         low, high = int(np.searchsorted(starts, start, "right")) - 1, int(np.searchsorted(starts, end))
         free[low:high] = False
         places.append((text[start:end].lower(), low, high))
-    found, seen = [], set()
+    return [(as_term(text[a:b]) if f else "", a, b) for (a, b), f in zip(words, free)], places
+
+
+def neighbours(text: str, spans: list[tuple[int, int, int]], reach: int = REACH) -> dict[str, set[str]]:
+    """The terms around each entity of the text."""
+    words, places = free_words(text, spans)
+    found: dict[str, set[str]] = {}
     for entity, low, high in places:
-        for k in (*range(max(0, low - reach), low), *range(high, min(len(words), high + reach))):
-            if free[k] and (term := as_term(text[slice(*words[k])])):
-                found.append((entity, term, *words[k], (entity, term) not in seen))
-                seen.add((entity, term))
+        around = words[max(0, low - reach):low] + words[high:high + reach]
+        found.setdefault(entity, set()).update(term for term, _, _ in around if term)
     return found
 
 
-_NEIGHBOUR = "struct<entity:string,term:string,start:int,end:int,first:boolean>"
+_NEAR = "struct<entity:string,terms:array<string>>"
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's spans and its entities with the terms beside them; the text itself only where it has any."""
     span = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
-    near = pa.struct([("entity", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
-                      ("first", pa.bool_())])
+    near = pa.struct([("entity", pa.string()), ("terms", pa.list_(pa.string()))])
     for part in text_slices(batches):
         texts = part.column("text").to_pylist()
         spans = [personal_spans(t) for t in texts]
-        around = [neighbours(t, s) if s else [] for t, s in zip(texts, spans)]
         named = [[dict(zip(("start", "kind", "end"), s)) for s in row] for row in spans]
-        beside = [[dict(zip(("entity", "term", "start", "end", "first"), n)) for n in row] for row in around]
-        yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(named, pa.list_(span)), pa.array(beside, pa.list_(near))],
-                                         ["id", "base", "near"])
+        beside = [[{"entity": e, "terms": sorted(terms)} for e, terms in neighbours(t, s).items()] if s else []
+                  for t, s in zip(texts, spans)]
+        kept = [t if s else None for t, s in zip(texts, spans)]
+        yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(named, pa.list_(span)), pa.array(beside, pa.list_(near)),
+                                          pa.array(kept, pa.string())], ["id", "base", "near", "text"])
+
+
+def _spans_of(row: list[dict]) -> list[tuple[int, int, int]]:
+    return [(s["start"], s["kind"], s["end"]) for s in row]
+
+
+def _terms_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(id, term)`` for each distinct term of a text."""
+    for part in text_slices(batches):
+        for key, text, base in zip(*(part.column(c).to_pylist() for c in ("id", "text", "base"))):
+            terms = sorted({term for term, _, _ in free_words(text, _spans_of(base))[0] if term})
+            yield pa.RecordBatch.from_arrays([pa.array([key] * len(terms), pa.int64()), pa.array(terms, pa.string())], ["id", "term"])
+
+
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All places in a text of the terms in ``telling``."""
+    span = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32()), ("disclosure", pa.float64())])
+    for part in text_slices(batches):
+        marked = []
+        for text, base, telling in zip(*(part.column(c).to_pylist() for c in ("text", "base", "telling"))):
+            told = {t["term"]: t["disclosure"] for t in telling}
+            marked.append([{"start": a, "kind": KINDS.index("term"), "end": b, "disclosure": told[term]}
+                           for term, a, b in free_words(text, _spans_of(base))[0] if term in told])
+        yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(marked, pa.list_(span))], ["id", "terms"])
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,42 +163,53 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 [pa.array(list(terms)), pa.array(np.bincount(pairs % len(terms), minlength=len(terms)))], ["term", "n"])
 
 
-def disclosures(near: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(entity, term, disclosure)`` of all terms that stand beside an entity, be it in a single document.
+def disclosures(near: DataFrame, entities: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(entity, term, disclosure, with_entity)`` of all terms that stand beside an entity, be it in a single document.
 
-    ``near`` has the neighbours found in each text.  An entity occurs in as many
-    documents as the neighbour it is seen with most often, at least.
+    ``near`` has a row for each text, entity and term beside it, ``entities`` the number
+    of texts ``with_entity``.
     """
-    together = stored(near.groupBy("entity", "term").agg(F.sum(F.col("first").cast("long")).alias("both")), "together")
+    together = stored(near.groupBy("entity", "term").agg(F.count("*").alias("both")), "together")
     terms = together.select("term").distinct()
     if together.limit(BROADCAST_TERMS + 1).count() <= BROADCAST_TERMS:
         terms = F.broadcast(terms)
     counted = (texts.select("text").mapInArrow(_document_counts, "term string, n long").join(terms, "term", "left_semi")
                .groupBy("term").agg(F.sum("n").alias("with_term")))
-    entities = near.filter("first").select("id", "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
     total = F.lit(float(max(texts.count(), 2)))
     gained = F.log(F.col("both") * total / (F.col("with_term") * F.col("with_entity")))
-    return (together.join(counted, "term").join(entities, "entity")
-            .select("entity", "term", (gained / F.greatest(F.log(total / F.col("with_entity")), F.lit(1e-9))).alias("disclosure")))
+    return together.join(counted, "term").join(entities, "entity").select(
+        "entity", "term", (gained / F.greatest(F.log(total / F.col("with_entity")), F.lit(1e-9))).alias("disclosure"), "with_entity")
 
 
 def revealing_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", generalise_at: float = GENERALISE_AT,
                     ) -> DataFrame:
     """``(id, base, terms)`` for every row with an id.
 
-    ``base`` has the ``(start, kind, end)`` of addresses and numbers, ``terms`` the
-    ``(start, kind, end, disclosure)`` of words beside them that disclose at least
-    ``generalise_at`` of an entity.  Places count characters.  Missing and empty texts
-    have neither.
+    ``base`` has the ``(start, kind, end)`` of addresses and numbers.  A word that stands
+    beside an entity in any document and discloses at least ``generalise_at`` of it is
+    revealing wherever a document holds that entity: ``terms`` has the
+    ``(start, kind, end, disclosure)`` of all its occurrences there, however far from the
+    entity.  Places count characters.  Missing and empty texts have neither.
     """
     texts = identified(docs, id_col, text_col)
-    found = stored(texts.mapInArrow(_scan, f"id long, base array<{_SPAN}>, near array<{_NEIGHBOUR}>"), "personal-data")
-    near = found.select("id", F.explode("near").alias("n")).select("id", "n.*")
-    telling = disclosures(near, texts).filter(F.col("disclosure") >= generalise_at)
-    terms = (near.join(telling, ["entity", "term"])
-             .groupBy("id", "start", "end").agg(F.max("disclosure").alias("disclosure"))
-             .groupBy("id").agg(F.sort_array(F.collect_list(
-                 F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end", "disclosure"))).alias("terms")))
+    found = stored(texts.mapInArrow(_scan, f"id long, base array<{_SPAN}>, near array<{_NEAR}>, text string"), "personal-data")
+    held = found.select("id", F.explode("near").alias("n")).select("id", "n.*")
+    near = held.select("id", "entity", F.explode("terms").alias("term"))
+    entities = held.groupBy("entity").agg(F.count("*").alias("with_entity"))
+    telling = stored(disclosures(near, entities, texts).filter(F.col("disclosure") >= generalise_at), "revealing-terms")
+
+    # A term can also be found beside an entity in one document and stand far from it in another.  These are joined by
+    # the term, which is rare if it reveals anything, and not by the entity, which may be in very many documents.
+    shared = telling.filter("with_entity > 1")
+    elsewhere = (found.join(held.join(shared.select("entity").distinct(), "entity", "left_semi").select("id").distinct(), "id", "left_semi")
+                 .select("id", "text", "base").mapInArrow(_terms_of_texts, "id long, term string")
+                 .join(shared, "term").join(held.select("id", "entity"), ["id", "entity"], "left_semi"))
+    own = (near.join(telling, ["entity", "term"]).select("id", "term", "disclosure")
+           .union(elsewhere.select("id", "term", "disclosure"))
+           .groupBy("id", "term").agg(F.max("disclosure").alias("disclosure"))
+           .groupBy("id").agg(F.collect_list(F.struct("term", "disclosure")).alias("telling")))
+    terms = (found.filter("text IS NOT NULL").select("id", "text", "base").join(own, "id")
+             .mapInArrow(_mark, f"id long, terms array<{_MARKED}>"))
     return found.select("id", "base").join(terms, "id", "left").withColumn("terms", F.coalesce("terms", F.array()))
 
 

@@ -111,6 +111,20 @@ def test_an_entity_in_one_document_has_revealing_terms(spark):
     assert [(r["id"], [rows[0][1][t["start"]:t["end"]] for t in r["terms"]]) for r in terms] == [(0, ["beekeeper"])]
 
 
+def test_revealing_terms_are_marked_far_from_their_entity(spark):
+    # invented address and name
+    far = "the note was wrote to all today " * 3
+    rows = [(0, f"Beekeeper {far} the beekeeper wrote to ann@mail.example.org today {far} (beekeeper)"),
+            (1, f"ann@mail.example.org {far} beekeeper"), (2, f"{far} beekeeper")]
+    rows += [(k, far + " ".join(prose(k, 9))) for k in range(3, 200)]
+    docs = frame(spark, rows)
+    spans = personal_data.revealing_spans(docs)
+    found = {r["id"]: [rows[r["id"]][1][t["start"]:t["end"]] for t in r["terms"]] for r in spans.filter("id < 3").collect()}
+    assert found == {0: ["Beekeeper", "beekeeper", "(beekeeper)"], 1: ["beekeeper"], 2: []}
+    clean = {r["id"]: r["text"] for r in personal_data.sanitised(docs, spans).filter("id < 3").collect()}
+    assert "eekeeper" not in clean[0] + clean[1] and clean[2] == rows[2][1]
+
+
 def test_backoff_model_equals_brute_force_and_adds_up_to_one(spark):
     corpus = [(k, " ".join(random.Random(k).choices(WORDS[:12], range(12, 0, -1), k=40))) for k in range(60)]
     chains = [["<s>", *t.split(), "</s>"] for _, t in corpus]
