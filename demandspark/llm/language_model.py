@@ -1,7 +1,7 @@
 """Scoring texts with a Katz backoff model of word pairs.
 
 A word's probability after another one is its Good-Turing discounted share of what
-followed there in the training texts, if the pair occurs often enough.  Otherwise the
+followed there in the training texts, if the pair occurs there at all.  Otherwise the
 word's own discounted share counts, times a weight of the first word that makes all
 probabilities after it add up to one.  Words that training lacks share what discounting
 has left over.
@@ -9,13 +9,16 @@ has left over.
 Counts and weights are stored as tables, partitioned by the order of the n-gram.  Each
 token looks them up.  Tables of a bounded size are sent to the tasks as sorted arrays,
 others joined by a shuffle.  Frequent words, whose number has a bound, are always sent;
-only the tokens of the other words are shuffled to the words' counts.
+only the tokens of the other words are shuffled to the words' counts.  Most pairs occur
+only once or twice, so their table is nearly as large as the texts.  A text is first scored
+as if it had no known pair; the join with the pairs, which then only needs the text's id
+and the pair, adds what each known pair changes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +29,6 @@ from demandspark.llm.common import documents, identified, stored
 from demandspark.llm.words import SLICE_BYTES, hash_strings, mixed, split_words, text_slices
 from demandspark.session import run_dir
 
-#: Pairs seen less often have no estimate of their own.
-LEAST_PAIR = 5
 #: Counts up to this one are discounted; higher ones are reliable as they are.
 DISCOUNTED = 7
 #: Tables up to this many rows are broadcast; larger ones are joined by a shuffle.  Words
@@ -35,39 +36,52 @@ DISCOUNTED = 7
 BROADCAST_ROWS = 4_000_000
 
 _START, _END = np.uint64(1), np.uint64(2)
-_TOKEN = "id long, word long, context long, pair long"
+_PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all tokens, of the ones before them and of both together, and each text's number of tokens."""
+def _sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all tokens and of the ones before them, and each text's number of tokens."""
     words = split_words(texts)
     hashes = hash_strings(words.distinct)[words.codes]
-    tokens = np.insert(hashes, words.starts[1:], _END)
-    contexts = np.insert(hashes, words.starts[:-1], _START)
-    return tokens, contexts, mixed(contexts * np.uint64(0x9E3779B97F4A7C15) + tokens), np.diff(words.starts) + 1
+    return np.insert(hashes, words.starts[1:], _END), np.insert(hashes, words.starts[:-1], _START), np.diff(words.starts) + 1
 
 
-def _tokens(texts: DataFrame, **tables: DataFrame) -> DataFrame:
-    """A row for each token with its ``id``, ``word``, ``context`` and ``pair``, left-joined to the tables.
+def _pairs(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return mixed(contexts.view(np.uint64) * _PAIR_FACTOR + tokens.view(np.uint64)).view(np.int64)
+
+
+def _token_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+    for part in text_slices(batches, max_bytes=SLICE_BYTES // 4):  # a token takes far more room here than in the text
+        tokens, contexts, sizes = _sequences(part.column("text"))
+        yield {"id": np.repeat(part.column("id").to_numpy(), sizes), "word": tokens.view(np.int64),
+               "context": contexts.view(np.int64), "pair": _pairs(contexts, tokens)}
+
+
+def _pair_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+    for part in batches:
+        columns = {name: part.column(name).to_numpy() for name in ("n_pair", "word", "context")}
+        yield {**columns, "pair": _pairs(columns["context"], columns["word"])}
+
+
+def _looked_up(rows: DataFrame, read: Callable[[Iterator[pa.RecordBatch]], Iterator[dict[str, np.ndarray]]], first: str,
+               tables: dict[str, DataFrame]) -> DataFrame:
+    """What ``read`` makes of ``rows``: ``first``, ``word``, ``context`` and ``pair``, left-joined to the tables.
 
     A table is named for its key, one of these columns; its other columns are doubles.
     """
     small, large = {}, []
     for key, table in tables.items():
         if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
-            rows = table.toArrow()
-            keys = rows.column(key).to_numpy()
+            found = table.toArrow()
+            keys = found.column(key).to_numpy()
             order = np.argsort(keys)
-            values = {c: rows.column(c).to_numpy()[order] for c in table.columns if c != key}
-            small[key] = texts.sparkSession.sparkContext.broadcast((keys[order], values))
+            values = {c: found.column(c).to_numpy()[order] for c in table.columns if c != key}
+            small[key] = rows.sparkSession.sparkContext.broadcast((keys[order], values))
         else:
             large.append((key, table))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, max_bytes=SLICE_BYTES // 4):  # a token takes far more room here than in the text
-            *hashes, sizes = _sequences(part.column("text"))
-            columns = {"id": np.repeat(part.column("id").to_numpy(), sizes),
-                       **dict(zip(("word", "context", "pair"), (h.view(np.int64) for h in hashes)))}
+        for columns in read(batches):
             for key, table in small.items():
                 keys, values = table.value
                 at = np.minimum(np.searchsorted(keys, columns[key]), max(len(keys) - 1, 0))
@@ -76,20 +90,21 @@ def _tokens(texts: DataFrame, **tables: DataFrame) -> DataFrame:
                     columns[name] = pa.array(value[at] if len(keys) else np.zeros(len(at)), mask=missing)
             yield pa.RecordBatch.from_pydict({name: pa.array(c) for name, c in columns.items()})
 
-    found = "".join(f", {c} double" for key in small for c in tables[key].columns if c != key)
-    tokens = texts.mapInArrow(spread, _TOKEN + found)
+    added = "".join(f", {c} double" for key in small for c in tables[key].columns if c != key)
+    joined = rows.mapInArrow(spread, f"{first} long, word long, context long, pair long{added}")
     for key, table in large:
-        tokens = tokens.join(table, key, "left")
-    return tokens
+        joined = joined.join(table, key, "left")
+    return joined
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches):
-        tokens, _, pairs, _ = _sequences(part.column("text"))
-        for order, keys in ((1, tokens), (2, pairs)):
-            distinct, n = np.unique(keys, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), order, np.int32)), pa.array(distinct.view(np.int64)),
-                                              pa.array(n)], ["order", "gram", "n"])
+        tokens, contexts, _ = _sequences(part.column("text"))
+        for order, keys in ((1, tokens), (2, _pairs(contexts, tokens))):
+            _, at, n = np.unique(keys, return_index=True, return_counts=True)
+            before = contexts[at] if order == 2 else np.zeros(len(at), np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), order, np.int32)), pa.array(before.view(np.int64)),
+                                              pa.array(tokens[at].view(np.int64)), pa.array(n)], ["order", "context", "word", "n"])
 
 
 def discounts(counts: DataFrame, most: int = DISCOUNTED) -> Column:
@@ -107,8 +122,7 @@ def held_out(id_col: Column) -> Column:
     return F.crc32(id_col.cast("string")) % 5 == 1
 
 
-def text_scores(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                least_pair: int = LEAST_PAIR) -> DataFrame:
+def text_scores(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, n_tokens, n_known, train_tokens, base_score, score)`` for every row with an id.
 
     The model learns from ``training``, which has the same two columns.  Both scores are
@@ -120,31 +134,38 @@ def text_scores(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     spark = docs.sparkSession
     taught = identified(training, id_col, text_col)
     path = run_dir(spark, "n-grams")
-    (taught.select("text").mapInArrow(_counts, "order int, gram long, n long").groupBy("order", "gram").agg(F.sum("n").alias("n"))
-     .filter((F.col("order") == 1) | (F.col("n") >= least_pair)).write.partitionBy("order").parquet(path))
-    grams = spark.read.schema("gram long, n long, order int").parquet(path)
-    words, pairs = (grams.filter(F.col("order") == k).select("gram", "n") for k in (1, 2))
+    (taught.select("text").mapInArrow(_counts, "order int, context long, word long, n long")
+     .groupBy("order", "context", "word").agg(F.sum("n").alias("n")).write.partitionBy("order").parquet(path))
+    grams = spark.read.schema("context long, word long, n long, order int").parquet(path)
+    words, pairs = grams.filter("order = 1").select("word", "n"), grams.filter("order = 2").select("context", "word", "n")
 
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     share = discounts(words) / (total + 1)
     unknown = 1 - (words.agg(F.sum(share)).first()[0] or 0.0)
-    words = words.select(F.col("gram").alias("word"), F.col("n").cast("double").alias("n"), share.alias("p"))
-    pairs = pairs.select(F.col("gram").alias("pair"), F.col("n").cast("double").alias("n_pair"), discounts(pairs).alias("kept"))
+    words = words.select("word", F.col("n").cast("double").alias("n"), share.alias("p"))
+    kept = discounts(pairs)
+    pairs = pairs.withColumnRenamed("n", "n_pair")
     frequent = F.col("n") * BROADCAST_ROWS >= total
 
-    # What the known pairs after a word take, and what their second words would get by themselves.  A pair seen
-    # n times adds an nth of its part each time.  Its second word occurs at least as often as the pair.
-    likely = words.filter(F.col("n") >= least_pair).select("word", "p")
-    followed = (_tokens(taught, pair=pairs, word=likely).filter("kept IS NOT NULL").groupBy("context")
-                .agg(F.sum(F.col("kept") / F.col("n_pair")).alias("taken"), F.sum(F.col("p") / F.col("n_pair")).alias("covered")))
+    # What the known pairs after a word take, and what their second words would get by themselves.
+    alone = words.select("word", "p")
+    followed = (_looked_up(pairs, _pair_columns, "n_pair", {"word": alone}).withColumnRenamed("n_pair", "n")
+                .groupBy("context").agg(F.sum(kept).alias("taken"), F.sum("p").alias("covered")))
     starts = spark.createDataFrame([(int(_START), float(taught.count()))], "context long, seen double")
     seen = words.select(F.col("word").alias("context"), F.col("n").alias("seen")).union(starts)
     weights = stored(followed.join(seen, "context").select(
         "context", F.log10(F.col("seen") + 1).alias("log_seen"),
         F.log10((1 - F.col("taken") / (F.col("seen") + 1)) / (1 - F.col("covered"))).alias("log_weight")), "backoff-weights")
 
-    tokens = _tokens(identified(docs, id_col, text_col), word=words.filter(frequent), context=weights,
-                     pair=pairs.select("pair", F.log10("kept").alias("log_kept")))
+    texts = identified(docs, id_col, text_col)
+    gains = (_looked_up(pairs, _pair_columns, "n_pair", {"word": alone, "context": weights}).withColumnRenamed("n_pair", "n")
+             .select("pair", (F.log10(kept) - F.col("log_seen") - F.col("log_weight") - F.log10("p")).alias("gain")))
+    gained = (_looked_up(texts, _token_columns, "id", {}).select("id", "pair").join(gains, "pair")
+              .groupBy("id").agg(F.sum("gain").alias("score")))
+    none = F.lit(0).cast("long")
+    gained = gained.select("id", none.alias("n_tokens"), none.alias("n_known"), F.lit(0.0).alias("base_score"), "score")
+
+    tokens = _looked_up(texts, _token_columns, "id", {"word": words.filter(frequent), "context": weights})
     common = tokens.filter("n IS NOT NULL")
     rare = tokens.filter("n IS NULL").drop("n", "p").join(words.filter(~frequent), "word", "left")
     single = F.log10(F.coalesce("p", F.lit(unknown)))
@@ -153,9 +174,9 @@ def text_scores(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     def summed(part: DataFrame) -> DataFrame:
         return part.groupBy("id").agg(
             F.count("*").alias("n_tokens"), F.count("n").alias("n_known"), F.sum(base).alias("base_score"),
-            F.sum(F.coalesce(F.col("log_kept") - F.col("log_seen"), F.coalesce("log_weight", F.lit(0.0)) + single)).alias("score"))
+            F.sum(F.coalesce("log_weight", F.lit(0.0)) + single).alias("score"))
 
-    return (summed(common).union(summed(rare)).groupBy("id")
+    return (summed(common).union(summed(rare)).union(gained).groupBy("id")
             .agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
             .select("id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"))
 

@@ -130,7 +130,7 @@ def test_backoff_model_equals_brute_force_and_adds_up_to_one(spark):
     chains = [["<s>", *t.split(), "</s>"] for _, t in corpus]
     singles = Counter(w for c in chains for w in c[1:])
     pairs = Counter(p for c in chains for p in zip(c, c[1:]))
-    pairs = {p: n for p, n in pairs.items() if n >= 2}
+    assert min(pairs.values()) == 1
     before, total = Counter(w for c in chains for w in c[:-1]), sum(singles.values())
 
     def kept(n, counts):
@@ -148,7 +148,7 @@ def test_backoff_model_equals_brute_force_and_adds_up_to_one(spark):
     assert all(abs(sum(after(first, w) for w in p) - 1) < 1e-9 for first in before)
     probes = [(0, ""), (1, "unseen"), *((k + 2, " ".join([*prose(k, 3), WORDS[k]])) for k in range(12)), *corpus[40:]]
     probes = [(k, " ".join(w if w in singles else "unseen" for w in t.split())) for k, (_, t) in enumerate(probes)]
-    got = {r["id"]: r for r in language_model.text_scores(frame(spark, probes), frame(spark, corpus), least_pair=2).collect()}
+    got = {r["id"]: r for r in language_model.text_scores(frame(spark, probes), frame(spark, corpus)).collect()}
     for k, text in probes:
         chain = ["<s>", *text.split(), "</s>"]
         assert abs(got[k]["score"] - sum(np.log10(after(a, b)) for a, b in zip(chain, chain[1:]))) < 1e-6
