@@ -36,8 +36,8 @@ RULES = (
 )
 #: Longer words are not looked for; a host label has 63 characters at most.
 LONGEST_WORD = 20
-#: Words share this many counters, so that the model's size is fixed.
-BUCKETS = 1 << 16
+#: Models of up to this many words are sent to all executors; larger ones are joined by a shuffle.
+BROADCAST_WORDS = 500_000
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -117,19 +117,21 @@ def judged_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "
     worded = stored(urls.join(hosts, "host", "left").withColumn(
         "words", F.concat(F.coalesce("words", F.array().cast("array<string>")), path_words)), "url-words")
 
-    bucket = F.transform("words", lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)))
-    taught = worded.filter("fit IS NOT NULL").select((F.col("fit.verdict") == "block").cast("long").alias("block"), bucket.alias("b"))
+    taught = worded.filter("fit IS NOT NULL").select((F.col("fit.verdict") == "block").cast("long").alias("block"))
     blocked, allowed = taught.agg(F.coalesce(F.sum("block"), F.lit(0)), F.coalesce(F.sum(1 - F.col("block")), F.lit(0))).first()
-    seen = stored(taught.select("block", F.explode("b").alias("b")).groupBy("b").agg(
-        F.sum("block").alias("block"), F.sum(1 - F.col("block")).alias("allow")), "url-model")
-    all_block, all_allow = seen.agg(F.coalesce(F.sum("block"), F.lit(0)), F.coalesce(F.sum("allow"), F.lit(0))).first()
+    # The words of undecided urls belong to the vocabulary too, with both counts 0.
+    block = F.when(F.col("fit").isNotNull(), (F.col("fit.verdict") == "block").cast("long"))
+    seen = stored(worded.select(block.alias("block"), F.explode("words").alias("word")).groupBy("word").agg(
+        F.coalesce(F.sum("block"), F.lit(0)).alias("block"), F.coalesce(F.sum(1 - F.col("block")), F.lit(0)).alias("allow")), "url-model")
+    all_block, all_allow, distinct = seen.agg(
+        F.coalesce(F.sum("block"), F.lit(0)), F.coalesce(F.sum("allow"), F.lit(0)), F.greatest(F.count("*"), F.lit(1))).first()
     prior = math.log((blocked + 1) / (allowed + 1))
-    unseen = math.log((all_allow + BUCKETS) / (all_block + BUCKETS))
-    weights = seen.select("b", (F.log((F.col("block") + 1) / (F.col("allow") + 1)) + unseen).alias("weight"))
+    sizes = math.log((all_allow + distinct) / (all_block + distinct))
+    weights = seen.select("word", (F.log((F.col("block") + 1) / (F.col("allow") + 1)) + sizes).alias("weight"))
     odds = (worded.filter("fit IS NULL").select("host", "path", "words").distinct()
-            .select("host", "path", F.explode(bucket).alias("b"))
-            .join(F.broadcast(weights), "b", "left")  # at most BUCKETS rows
-            .groupBy("host", "path").agg(F.sum(F.coalesce("weight", F.lit(unseen))).alias("odds")))
+            .select("host", "path", F.explode("words").alias("word"))
+            .join(F.broadcast(weights) if distinct <= BROADCAST_WORDS else weights, "word")
+            .groupBy("host", "path").agg(F.sum("weight").alias("odds")))
     learned = F.when(F.coalesce("odds", F.lit(0.0)) + prior > 0, "block").otherwise("allow")
     return (worded.join(odds, ["host", "path"], "left")
             .select("id", "host", "path", "fit.rule", F.coalesce("fit.verdict", learned).alias("verdict"), "words"))

@@ -180,6 +180,16 @@ def test_url_rules_and_name_splitting(spark):
                    7: ("notexample.com", "/en/", "com/")}
 
 
+def test_url_words_are_counted_by_themselves(spark):
+    # badipa and lekiru are made-up words whose 64-bit hashes agree in their lowest 16 bits
+    urls = [f"http://a.net/es/{'badipa' if k < 20 else 'x'}" for k in range(25)]
+    urls += [f"http://a.com/{'lekiru' if k < 5 else 'x'}" for k in range(25)]
+    urls += ["http://b.org/badipa", "http://b.org/lekiru"]
+    pages = spark.createDataFrame([(k, url, "a b com net org") for k, url in enumerate(urls)], "page_id long, url string, html string")
+    got = {r["path"]: r["verdict"] for r in url_filter.judged_urls(pages).filter("rule IS NULL").collect()}
+    assert got == {"/badipa": "block", "/lekiru": "allow"}
+
+
 def test_archive_round_trip_and_damage(spark):
     records = [warc.response_record(k, f"http://a.org/{k}\r\n", (f"<p>{k}</p>" * 50).encode()) for k in range(300)]
     file = io.BytesIO()
