@@ -17,9 +17,10 @@ class ChunkIds:
 
     def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], most: int = 1_500_000):
         self._encode, self._most = encode, most
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Free the memory of all chunks; a task calls this at its end, as workers stay alive for later tasks."""
         self._place: dict[str, int] = {}
         self._ids = np.zeros(0, np.int32)
         self._ends = np.zeros(1, np.int64)
@@ -27,7 +28,7 @@ class ChunkIds:
     def __call__(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, given as lists of chunks, and where each text's ids start (with the end)."""
         if len(self._place) > self._most:
-            self._forget()
+            self.forget()
         flat = [chunk for text in texts for chunk in text]
         new = list(set(flat).difference(self._place))
         if new:

@@ -29,6 +29,7 @@ from demandspark.llm.common import documents, identified
 from demandspark.llm.words import mixed, text_slices
 
 SPACE = "▁"
+MOST_CHUNKS = 500_000      # remembered at a time; together with their ids they take about 100 MB
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: A chunk has all spaces before a word; a line end is never part of a longer piece.
 _CHUNKS = re.compile(r"\n| *[^ \n]+| +")
@@ -134,7 +135,7 @@ class PieceVocabulary:
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> tuple[PieceVocabulary, ChunkIds]:
     vocabulary = PieceVocabulary(path)
-    return vocabulary, ChunkIds(vocabulary.segment)
+    return vocabulary, ChunkIds(vocabulary.segment, MOST_CHUNKS)
 
 
 def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -149,14 +150,17 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, chunk_ids = _encoder(SparkFiles.get(name))
-        for part in text_slices(batches):
-            texts = part.column("text").to_pylist()
-            ids, starts = chunk_ids([_CHUNKS.findall(" " + t) if t else [] for t in texts])
-            plain = ids.tolist()
-            restored = [vocabulary.decode(plain[a:b]) == t for t, a, b in zip(texts, starts, starts[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.ListArray.from_arrays(starts.astype(np.int32), ids), np.diff(starts), pa.array(restored)],
-                ["id", "token_ids", "n_tokens", "restored"])
+        try:
+            for part in text_slices(batches):
+                texts = part.column("text").to_pylist()
+                ids, starts = chunk_ids([_CHUNKS.findall(" " + t) if t else [] for t in texts])
+                plain = ids.tolist()
+                restored = [vocabulary.decode(plain[a:b]) == t for t, a, b in zip(texts, starts, starts[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), pa.ListArray.from_arrays(starts.astype(np.int32), ids), np.diff(starts),
+                     pa.array(restored)], ["id", "token_ids", "n_tokens", "restored"])
+        finally:
+            chunk_ids.forget()
 
     return identified(docs, id_col, text_col).mapInArrow(
         encode, "id long, token_ids array<int>, n_tokens long, restored boolean")
