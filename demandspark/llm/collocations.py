@@ -32,7 +32,8 @@ LEAST_COUNT, LONGEST, MOST_PER_LANG = 100, 5, 2000
 BREAKS = r"[.,;:!?\n-\r]"
 BITMAP_BITS = 26
 RANKED, TILE = 2048, 512
-PAIRS_AT_ONCE = 1 << 21
+PAIRS_AT_ONCE = 1 << 20
+SLICE_BYTES = 1 << 20
 RANKING_SALTS = 64
 
 
@@ -101,7 +102,7 @@ def _has(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:
 def _encode(words: np.ndarray):
     """Texts as rows of word ids; 0 stands for infrequent words and ends of pieces."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, max_bytes=SLICE_BYTES):
             word, known, lang, langs = _tokens(part)
             ids = _word_ids(hash_strings(langs)[lang], hash_strings(known)[word])
             stop = pc.equal(known, ".").to_numpy(zero_copy_only=False)[word]
@@ -152,7 +153,9 @@ def _count_round(bitmaps: list, ranked: np.ndarray):
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted() -> pa.RecordBatch:
-            left, right, n = count_pairs(*map(np.concatenate, zip(*waiting)), ranked)
+            pairs = [np.concatenate(side) for side in zip(*waiting)]
+            waiting.clear()
+            left, right, n = count_pairs(*pairs, ranked)
             return pa.RecordBatch.from_arrays([pa.array(left.view(np.int64)), pa.array(right.view(np.int64)), pa.array(n)],
                                               ["left", "right", "a"])
 
@@ -165,7 +168,7 @@ def _count_round(bitmaps: list, ranked: np.ndarray):
                 size += len(waiting[-1][0])
                 if size >= PAIRS_AT_ONCE:
                     yield counted()
-                    waiting, size = [], 0
+                    size = 0
         if size:
             yield counted()
 
