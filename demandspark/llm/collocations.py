@@ -99,21 +99,6 @@ def _has(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return (word >> (ids & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _encode(words: np.ndarray):
-    """Texts as rows of word ids; 0 stands for infrequent words and ends of pieces."""
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, max_bytes=SLICE_BYTES):
-            word, known, lang, langs = _tokens(part)
-            ids = _word_ids(hash_strings(langs)[lang], hash_strings(known)[word])
-            stop = pc.equal(known, ".").to_numpy(zero_copy_only=False)[word]
-            ids[stop | ~_has(words.value, ids)] = 0
-            ids = np.concatenate((ids, np.zeros(1, np.uint64)))
-            alone = (ids == 0) | (np.roll(ids, 1) == 0) & (np.roll(ids, -1) == 0)      # can't be part of a phrase
-            ids = ids[~(alone & np.roll(alone, 1))]
-            yield pa.RecordBatch.from_pydict({"ids": pa.array([ids.tobytes()], pa.binary())})
-    return encode
-
-
 def count_pairs(left: np.ndarray, right: np.ndarray, ranked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pairs and how often each occurs; ``ranked`` has the most frequent ids, the first one first."""
     order = np.argsort(ranked)
@@ -144,11 +129,15 @@ def count_pairs(left: np.ndarray, right: np.ndarray, ranked: np.ndarray) -> tupl
 
 def _count_round(bitmaps: list, ranked: np.ndarray):
     """Count the pairs of frequent phrases that start one word apart; there is a bitmap for each earlier round."""
-    def phrases(ids: np.ndarray) -> np.ndarray:
-        for known in bitmaps:
+    def phrases(part: pa.RecordBatch) -> np.ndarray:
+        """The id of the phrase that starts at each token, or 0 where it is infrequent or passes the end of a piece."""
+        word, known, lang, langs = _tokens(part)
+        ids = _word_ids(hash_strings(langs)[lang], hash_strings(known)[word])
+        ids[pc.equal(known, ".").to_numpy(zero_copy_only=False)[word] | ~_has(bitmaps[0].value, ids)] = 0
+        for frequent in bitmaps[1:]:
             both = (ids[:-1] != 0) & (ids[1:] != 0)
             ids = np.where(both, _joined(ids[:-1], ids[1:]), np.uint64(0))
-            ids[~_has(known.value, ids)] = 0
+            ids[~_has(frequent.value, ids)] = 0
         return ids
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,15 +149,14 @@ def _count_round(bitmaps: list, ranked: np.ndarray):
                                               ["left", "right", "a"])
 
         waiting, size = [], 0
-        for batch in batches:
-            for row in batch.column("ids"):
-                ids = phrases(np.frombuffer(row.as_buffer(), np.uint64))
-                both = (ids[:-1] != 0) & (ids[1:] != 0)
-                waiting.append((ids[:-1][both], ids[1:][both]))
-                size += len(waiting[-1][0])
-                if size >= PAIRS_AT_ONCE:
-                    yield counted()
-                    size = 0
+        for part in text_slices(batches, max_bytes=SLICE_BYTES):
+            ids = phrases(part)
+            both = (ids[:-1] != 0) & (ids[1:] != 0)
+            waiting.append((ids[:-1][both], ids[1:][both]))
+            size += len(waiting[-1][0])
+            if size >= PAIRS_AT_ONCE:
+                yield counted()
+                size = 0
         if size:
             yield counted()
 
@@ -194,10 +182,9 @@ def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
     rounds = [found.join(F.broadcast(totals), "lang").select("id", "lang", F.col("word").alias("phrase"), "a",
                                                 F.array("a").alias("firsts"), F.array("a").alias("lasts"), "n")]
     bitmaps = [spark.sparkContext.broadcast(_bitmap(found))]
-    ids = stored(texts.mapInArrow(_encode(bitmaps[0]), "ids binary"), "word-ids")
     while len(rounds) < longest:
         ranked = np.array([r[0] for r in found.orderBy(F.desc("a"), "id").limit(RANKED).select("id").collect()], np.int64)
-        pairs = (ids.mapInArrow(_count_round(bitmaps[1:], ranked.view(np.uint64)), "left long, right long, a long")
+        pairs = (texts.mapInArrow(_count_round(bitmaps, ranked.view(np.uint64)), "left long, right long, a long")
                  .groupBy("left", "right").agg(F.sum("a").alias("a")).filter(F.col("a") >= least))
         found = stored(pairs.mapInArrow(_with_pair_ids, "id long, left long, right long, a long"), "phrases")
         bitmaps.append(spark.sparkContext.broadcast(_bitmap(found)))
