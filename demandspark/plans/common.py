@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from demandspark.operators.cleaning import cleaned_readings
 from demandspark.operators.splits import hash_split
 from demandspark.schema import KEY
-from demandspark.sources.tables import read_table
+from demandspark.sources.shared import shared_table
+from demandspark.sources.tables import read_table, table_path
 
 TRAIN_FRAC = 0.8
 MODULO = 100
@@ -19,8 +20,9 @@ def raw_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned readings: one validated row per (station_id, date, hour)."""
-    return cleaned_readings(raw_readings(spark, tables_dir))
+    """The cleaned readings: one validated row per (station_id, date, hour), cleaned once for all jobs."""
+    return shared_table(spark, "cleaned", table_path(tables_dir, "bike_hours"),
+                        lambda: cleaned_readings(raw_readings(spark, tables_dir)))
 
 
 def functioning(df: DataFrame) -> DataFrame:
@@ -35,22 +37,10 @@ def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The split rows written once under the shared folder and read back.
-
-    Model fitting makes many passes; reading a compact stored table keeps each
-    pass from repeating the cleaning and deduplication shuffle.
-    """
-    from demandspark.session import run_dir
-    from demandspark.sources.results import write_table
-
-    path = f"{run_dir(spark, 'split')}/split"
-    write_table(split_rows(spark, tables_dir), path, partition_by=["sample"])
-    return spark.read.parquet(path)
+    """The split rows, stored by ``sample`` and shared by training and evaluation."""
+    return shared_table(spark, "split", table_path(tables_dir, "bike_hours"), lambda: split_rows(spark, tables_dir),
+                        partition_by=["sample"])
 
 
 def train_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return split_rows(spark, tables_dir).filter(F.col("sample") == "train")
-
-
-def validation_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return split_rows(spark, tables_dir).filter(F.col("sample") == "validation")
+    return stored_split(spark, tables_dir).filter(F.col("sample") == "train")

@@ -12,8 +12,8 @@ from demandspark.operators.splits import hash_split as hash_split_op
 from demandspark.operators.splits import kfold_assignment as kfold_op
 from demandspark.operators.splits import random_split_exact as random_split_op
 from demandspark.operators.splits import split_by_method as split_by_method_op
-from demandspark.plans.common import (MODULO, TRAIN_FRAC, cleaned, functioning, raw_readings, split_rows,
-                                      stored_split, train_rows)
+from demandspark.plans.common import (MODULO, TRAIN_FRAC, cleaned, functioning, raw_readings, stored_split,
+                                      train_rows)
 from demandspark.schema import CATEGORICAL, CLEAN_COLUMNS, CYCLICAL_PERIODS, DROP_COLUMNS, KEY, NUMERIC_FEATURES, TARGET
 from demandspark.session import run_dir
 from demandspark.sources.results import write_table
@@ -60,28 +60,16 @@ def functioning_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return functioning(cleaned(spark, tables_dir)).select(*KEY, TARGET)
 
 
-def persist_split(spark: SparkSession, tables_dir: str) -> str:
-    """Write the split table partitioned by ``sample`` and return its path."""
-    path = f"{run_dir(spark, 'split')}/split"
-    write_table(split_rows(spark, tables_dir).select(*CLEAN_COLUMNS, "sample"), path, partition_by=["sample"])
-    return path
-
-
-def read_split(spark: SparkSession, path: str) -> DataFrame:
-    """The stored split table with its columns in the written order."""
-    return spark.read.parquet(path).select(*CLEAN_COLUMNS, "sample")
-
-
 def split_and_persist(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep functioning rows, add the MD5 sample, store it, and read it back."""
-    return read_split(spark, persist_split(spark, tables_dir))
+    """Keep functioning rows, add the MD5 sample, store the table by sample, and read it back."""
+    return stored_split(spark, tables_dir).select(*CLEAN_COLUMNS, "sample")
 
 
 def select_sample(spark: SparkSession, tables_dir: str, sample: str = "train") -> DataFrame:
     """The train (or validation) rows of the stored split table; the filter prunes partitions."""
     if sample not in ("train", "validation"):
         raise ValueError(f"sample must be 'train' or 'validation', got {sample!r}")
-    stored = read_split(spark, persist_split(spark, tables_dir))
+    stored = split_and_persist(spark, tables_dir)
     return stored.filter(F.col("sample") == sample).select(*KEY, TARGET, "sample")
 
 
@@ -99,7 +87,7 @@ def project_features(df: DataFrame, target: str = TARGET, drop=DROP_COLUMNS,
 
 def feature_target_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key, model inputs and label of the stored split table."""
-    stored = read_split(spark, persist_split(spark, tables_dir))
+    stored = split_and_persist(spark, tables_dir)
     return project_features(stored).select(
         "station_id", "key_date", "hour", "month", "day_of_week", *NUMERIC_FEATURES,
         "rain_binary", "snow_binary", "holiday", "label")

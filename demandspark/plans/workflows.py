@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 import itertools
 import json
 import random
@@ -11,17 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandspark.operators import explain as X
-from demandspark.operators.boosting import TweedieBoosting
+from demandspark.operators.boosting import TweedieBoosting, cross_validate
 from demandspark.operators.features import DesignMatrix
 from demandspark.operators.glm import TweedieGLM
 from demandspark.operators.metrics import mean_deviances, regression_metrics
 from demandspark.operators.splits import kfold_assignment
+from demandspark.operators.trees import Settings
 from demandspark.plans import baseline_jobs, profile_jobs
-from demandspark.plans.common import stored_split
-from demandspark.plans.glm_jobs import _materialise, grid_search
+from demandspark.plans.common import stored_split, train_rows
+from demandspark.plans.glm_jobs import FOLDS, _materialise, grid_search
 from demandspark.schema import KEY, MODEL_INPUTS, TARGET
 from demandspark.session import run_dir
 from demandspark.sources.results import read_result, write_table
+from demandspark.sources.shared import load_parameters, save_parameters
 
 POWER = 1.5
 SEED = 42
@@ -61,8 +62,8 @@ def _identical(written: DataFrame, read: DataFrame) -> bool:
 
 def save_results_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the metrics as JSON and the importances as CSV with a header to fresh
-    folders, read them back and compare; also store model parameters as JSON and
-    refit the GLM from the parameters read back."""
+    folders, read them back and compare.  The GLM's best parameters are written as
+    JSON, too, and the model is refitted with what is read back."""
     out = run_dir(spark, "results")
     results = []
     for name, fmt, df in (("regression_metrics", "json", baseline_jobs.regression_metrics(spark, tables_dir)),
@@ -72,28 +73,27 @@ def save_results_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         write_table(written.coalesce(1), path, fmt=fmt)
         back = read_result(spark, path, fmt, schema=written.schema)
         results.append((name, written.count(), back.count(), _identical(written, back)))
-    params = {"glm": {"alpha": 0.0, "l1_ratio": 0.0}}
-    write_table(spark.createDataFrame([(json.dumps(params),)], "value string").coalesce(1), f"{out}/best_params",
-                fmt="text")
-    loaded = json.loads(spark.read.text(f"{out}/best_params").first()[0])
-    refit_glm(spark, tables_dir, **loaded["glm"])
+    best = tuned_parameters(spark, tables_dir, "glm")
+    write_table(spark.createDataFrame([(json.dumps(best),)], "value string").coalesce(1), f"{out}/best_params", fmt="text")
+    _, refitted = refit_glm(spark, tables_dir, **json.loads(spark.read.text(f"{out}/best_params").first()[0]))
+    write_table(spark.createDataFrame(list(refitted.coefficients.items()), "term string, coefficient double"),
+                f"{out}/refit_coefficients", fmt="json")
     return spark.createDataFrame(results, "result string, rows_written bigint, rows_read bigint, identical boolean")
 
 
-def refit_glm(spark: SparkSession, tables_dir: str, alpha: float = 0.0, l1_ratio: float = 0.0, rows=None):
+def refit_glm(spark: SparkSession, tables_dir: str, alpha: float = 0.0, l1_ratio: float = 0.0):
     """(design, GLM) refitted on the training rows with the given parameters."""
-    rows = rows if rows is not None else stored_split(spark, tables_dir)
-    train = rows.filter(F.col("sample") == "train")
+    train = train_rows(spark, tables_dir)
     design = DesignMatrix("glm").fit(train)
     data = _materialise(spark, design.design(train.withColumn("label", F.col(TARGET)), keep=["label"]), "glm-refit")
     return design, TweedieGLM(design.feature_columns, "label", POWER, alpha, l1_ratio).fit(data)
 
 
-def refit_boosting(spark: SparkSession, tables_dir: str, rows=None, **params):
-    rows = rows if rows is not None else stored_split(spark, tables_dir)
-    train = rows.filter(F.col("sample") == "train")
+def refit_boosting(spark: SparkSession, tables_dir: str, **params):
+    """(design, boosted trees) refitted on the training rows with the given parameters."""
+    train = train_rows(spark, tables_dir)
     design = DesignMatrix("tree").fit(train)
-    data = _materialise(spark, design.design(train.withColumn("label", F.col(TARGET)), keep=["label"]), "tree-refit")
+    data = design.design(train.withColumn("label", F.col(TARGET)), keep=["label"])
     return design, TweedieBoosting(design.feature_columns, "label", POWER, **params).fit(data)
 
 
@@ -110,16 +110,15 @@ class _Piped:
         return scored.withColumns(restore).drop(*[f"_raw_{c}" for c in restore])
 
 
-def evaluate_models(spark: SparkSession, tables_dir: str, glm_params: dict | None = None,
-                    boosting_params: dict | None = None, top_n: int = 5) -> DataFrame:
-    """Refit both models from parameters, then on validation rows: metrics, permutation
-    importance, partial dependence of the tree model's top features and the
-    predicted-against-actual grid.  Each result is stored; the return value is one
-    long table (model, result, key, value)."""
+def evaluate_models(spark: SparkSession, tables_dir: str, top_n: int = 5) -> DataFrame:
+    """Refit both models from their saved parameters, then on validation rows: metrics,
+    permutation importance, partial dependence of the tree model's top features and the
+    predicted-against-actual grid.  Models without saved parameters are tuned first.
+    Each result is stored; the return value is one long table (model, result, key, value)."""
     rows = stored_split(spark, tables_dir)
     val = rows.filter(F.col("sample") == "validation")
-    glm = _Piped(*refit_glm(spark, tables_dir, rows=rows, **(glm_params or {})))
-    trees = _Piped(*refit_boosting(spark, tables_dir, rows=rows, **(boosting_params or {})))
+    glm = _Piped(*refit_glm(spark, tables_dir, **tuned_parameters(spark, tables_dir, "glm")))
+    trees = _Piped(*refit_boosting(spark, tables_dir, **tuned_parameters(spark, tables_dir, "boosting")))
     out = run_dir(spark, "evaluation")
     long = []
     for name, model in (("glm", glm), ("boosting", trees)):
@@ -154,62 +153,65 @@ def sample_settings(space: dict = BOOSTING_SPACE, n_iter: int = 20, seed: int =
     return random.Random(seed).sample(grid, n_iter)
 
 
-def boosting_random_search(spark: SparkSession, tables_dir: str, n_iter: int = 20, folds: int = 5,
-                           seed: int = SEED) -> DataFrame:
-    """Cross-validated random search over the boosted-tree settings.
+def search_boosting(spark: SparkSession, tables_dir: str, n_iter: int = 20, folds: int = FOLDS,
+                    seed: int = SEED) -> tuple[list[tuple], dict]:
+    """``(setting, fold, rows, deviance)`` of randomly drawn settings, and the best setting.
 
-    Settings that differ only in ``n_estimators`` share one fit per fold: a model
-    with fewer trees is a prefix of the largest one.  Returns one row per
-    (setting, fold) with the held-out mean deviance, the mean over folds and the
-    best setting flagged (lowest mean, first drawn on ties).
+    The best one has the lowest mean deviance over the folds, the first drawn on ties.
     """
     settings = sample_settings(BOOSTING_SPACE, n_iter, seed)
-    rows = stored_split(spark, tables_dir)
-    train = kfold_assignment(rows.filter(F.col("sample") == "train"), KEY, folds, seed)
-    train = _materialise(spark, train, "boosting-cv-rows")
-    shared = {}
-    for i, s in enumerate(settings):
-        shared.setdefault((s["learning_rate"], s["num_leaves"], s["min_child_weight"]), []).append(i)
-    scores = []
-    for (lr, leaves, mcw), members in shared.items():
-        max_trees = max(settings[i]["n_estimators"] for i in members)
-        for k in range(folds):
-            fit_rows, held = train.filter(F.col("fold") != k), train.filter(F.col("fold") == k)
-            design = DesignMatrix("tree").fit(fit_rows)
-            data = _materialise(spark, design.design(fit_rows.withColumn("label", F.col(TARGET)), keep=["label"]),
-                                "boosting-cv-fold")
-            model = TweedieBoosting(design.feature_columns, "label", POWER, n_estimators=max_trees,
-                                    learning_rate=lr, num_leaves=leaves, min_child_weight=mcw).fit(data)
-            held_design = design.design(held.withColumn("label", F.col(TARGET)), keep=["label"])
-            for i in members:
-                pref = model.prefix(settings[i]["n_estimators"])
-                dev = mean_deviances(pref.transform(held_design), "label", "prediction", [POWER]).first()
-                scores.append((i, k, int(dev["rows"]), float(dev["mean_deviance"])))
-    means = {i: sum(d for j, _, _, d in scores if j == i) / folds for i in range(len(settings))}
-    best = min(means, key=lambda i: (means[i], i))
-    out = [(i, json.dumps(settings[i]), k, n, d, means[i], i == best) for i, k, n, d in scores]
-    return spark.createDataFrame(out, "candidate int, params string, fold int, n_rows bigint, deviance double, "
-                                      "mean_deviance double, is_best boolean")
+    train = train_rows(spark, tables_dir)
+    design = DesignMatrix("tree").fit(train)
+    data = design.design(kfold_assignment(train, KEY, folds, seed).withColumn("label", F.col(TARGET)), keep=["fold", "label"])
+    scores = cross_validate(data, design.feature_columns, "label", "fold", [Settings(**s) for s in settings], POWER)
+    best = min(range(len(settings)), key=lambda i: (sum(d for k, _, _, d in scores if k == i), i))
+    return [(settings[i], *rest) for i, *rest in scores], settings[best]
 
 
-def train_and_tune_models(spark: SparkSession, tables_dir: str, n_iter: int = 20) -> DataFrame:
-    """Training entry point: stored split, GLM grid search, boosted-tree random search,
-    hold-out deviance of both refitted winners, best parameters saved as JSON."""
-    scores, best, (design, glm) = grid_search(spark, tables_dir)
-    search = boosting_random_search(spark, tables_dir, n_iter)
-    best_trees = json.loads(search.filter("is_best").first()["params"])
-    rows = stored_split(spark, tables_dir)
-    val = rows.filter(F.col("sample") == "validation")
-    tdesign, trees = refit_boosting(spark, tables_dir, rows=rows, **best_trees)
-    out = run_dir(spark, "training")
-    params = {"glm": {"alpha": best[0], "l1_ratio": best[1]}, "boosting": best_trees}
-    write_table(spark.createDataFrame([(json.dumps(params),)], "value string").coalesce(1), f"{out}/best_params",
-                fmt="text")
-    summary = []
-    for name, model in (("glm", _Piped(design, glm)), ("boosting", _Piped(tdesign, trees))):
-        dev = mean_deviances(model.transform(val), TARGET, "prediction", [POWER]).first()
-        summary.append((name, json.dumps(params[name]), float(dev["mean_deviance"])))
-    return spark.createDataFrame(summary, "model string, best_params string, holdout_deviance double")
+def boosting_random_search(spark: SparkSession, tables_dir: str, n_iter: int = 20, folds: int = FOLDS) -> DataFrame:
+    """Cross-validated random search over the boosted-tree settings.
+
+    One row per setting and fold with the deviance of the rows left out, its mean over
+    the folds, and whether the setting is the best one, whose parameters are saved.
+    """
+    scores, best = search_boosting(spark, tables_dir, n_iter, folds)
+    save_parameters(spark, tables_dir, "boosting", best)
+    rows = []
+    for setting, fold, n, deviance in scores:
+        mean = sum(d for s, _, _, d in scores if s == setting) / folds
+        rows.append((*(setting[k] for k in BOOSTING_SPACE), fold, n, deviance, mean, setting == best))
+    return spark.createDataFrame(rows, "learning_rate double, n_estimators int, num_leaves int, min_child_weight double, "
+                                       "fold int, n_rows bigint, deviance double, mean_deviance double, is_best boolean")
+
+
+def tuned_parameters(spark: SparkSession, tables_dir: str, model: str) -> dict:
+    """The saved best parameters of ``glm`` or ``boosting``; searched for and saved if there are none yet."""
+    found = load_parameters(spark, tables_dir, model)
+    if found is None:
+        if model == "glm":
+            found = dict(zip(("alpha", "l1_ratio"), grid_search(spark, tables_dir)[1]))
+        else:
+            found = search_boosting(spark, tables_dir)[1]
+        save_parameters(spark, tables_dir, model, found)
+    return found
 
 
-__all__ = [n for n, f in globals().items() if inspect.isfunction(f) and not n.startswith("_")]
+def train_and_tune_models(spark: SparkSession, tables_dir: str, n_iter: int = 20) -> DataFrame:
+    """Tune both models by cross-validation on the training rows and save their best parameters.
+
+    One row per model: the parameters, their mean deviance over the folds, and the deviance
+    of the refitted model on the validation rows, which had no part in the tuning.
+    """
+    grid, (alpha, l1_ratio), (design, glm) = grid_search(spark, tables_dir)
+    scores, best = search_boosting(spark, tables_dir, n_iter)
+    save_parameters(spark, tables_dir, "glm", {"alpha": alpha, "l1_ratio": l1_ratio})
+    save_parameters(spark, tables_dir, "boosting", best)
+    validation = stored_split(spark, tables_dir).filter(F.col("sample") == "validation")
+    held_out = [d for s, _, _, d in scores if s == best]
+    summary = []
+    for name, parameters, cv, model in (
+            ("glm", {"alpha": alpha, "l1_ratio": l1_ratio}, grid.filter("is_best").first()["mean_deviance"], _Piped(design, glm)),
+            ("boosting", best, sum(held_out) / len(held_out), _Piped(*refit_boosting(spark, tables_dir, **best)))):
+        deviance = mean_deviances(model.transform(validation), TARGET, "prediction", [POWER]).first()["mean_deviance"]
+        summary.append((name, json.dumps(parameters), float(cv), float(deviance)))
+    return spark.createDataFrame(summary, "model string, best_params string, cv_deviance double, holdout_deviance double")
