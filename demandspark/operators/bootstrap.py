@@ -11,6 +11,7 @@ holding a third of the table costs no more than any other.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,44 +19,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _draw_block(seed: int, resamples_per_block: int):
-    def draw(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("value", kind="mergesort")
-        group, block = pdf["group"].iloc[0], int(pdf["block"].iloc[0])
-        key = f"{seed}|{group}|{block}".encode("utf-8")
-        rng = np.random.default_rng([seed, zlib.crc32(key), block])
-        counts = pdf["c"].to_numpy(dtype=np.float64)
-        values = pdf["value"].to_numpy(dtype=np.float64)
-        draws = rng.poisson(counts, size=(resamples_per_block, len(counts))).astype(np.float64)
-        return pd.DataFrame({
-            "group": group,
-            "resample": block * resamples_per_block + np.arange(resamples_per_block, dtype=np.int64),
-            "sum_w": draws.sum(axis=1),
-            "sum_wy": draws @ values,
-        })
+def _resample_sums(seed: int, resamples: int):
+    """Per task and group the sums of weights and of weighted values in every resample."""
+    def draw(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in frames:
+            for group, part in pdf.groupby("group", sort=False):
+                sums = np.zeros((2, resamples))
+                for value, rows in zip(part["value"].to_numpy(np.float64), part["c"].to_numpy(np.float64)):
+                    own_seed = zlib.crc32(f"{group}|{value!r}".encode())
+                    weights = np.random.default_rng([seed, own_seed]).poisson(rows, resamples)
+                    sums += weights, weights * value
+                yield pd.DataFrame({"group": group, "resample": np.arange(resamples), "sum_w": sums[0], "sum_wy": sums[1]})
     return draw
 
 
 def group_mean_ci(df: DataFrame, group_col: str, value_col: str, resamples: int = 1000,
-                  level: float = 0.95, seed: int = 42, blocks: int = 10) -> DataFrame:
+                  level: float = 0.95, seed: int = 42) -> DataFrame:
     """Mean and percentile-bootstrap interval of ``value_col`` per group.
 
-    Output: group, rows, mean (exact), ci_low, ci_high.  Resamples are spread
-    over ``blocks`` tasks per group; each task sees only the group's distinct
-    values, drawn with a generator seeded by (seed, group, block), so the result
-    does not depend on partitioning.
+    Output: group, rows, mean (exact), ci_low, ci_high.  The weights of a value follow from
+    the seed, its group and the value itself, so tasks can draw them wherever the value is
+    and Spark adds up the sums of the resamples; no task needs all values of a group.
     """
-    if resamples % blocks:
-        raise ValueError("resamples must be a multiple of blocks")
-    per_block = resamples // blocks
     y = F.col(value_col).cast("double")
     base = df.filter(F.col(value_col).isNotNull())
     stats = base.groupBy(group_col).agg(F.count(F.lit(1)).alias("rows"), F.avg(y).alias("mean"))
     values = base.groupBy(F.col(group_col).cast("string").alias("group"), y.alias("value")).agg(
         F.count(F.lit(1)).cast("double").alias("c"))
-    blocked = values.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    draws = blocked.groupBy("group", "block").applyInPandas(
-        _draw_block(seed, per_block), "group string, resample long, sum_w double, sum_wy double")
+    draws = (values.mapInPandas(_resample_sums(seed, resamples), "group string, resample long, sum_w double, sum_wy double")
+             .groupBy("group", "resample").agg(F.sum("sum_w").alias("sum_w"), F.sum("sum_wy").alias("sum_wy")))
     means = draws.filter(F.col("sum_w") > 0).select("group", (F.col("sum_wy") / F.col("sum_w")).alias("m"))
     tail = (1 - level) / 2
     ci = means.groupBy("group").agg(F.percentile("m", [tail, 1 - tail]).alias("q"))

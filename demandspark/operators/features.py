@@ -26,13 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from demandspark.functions.numeric import finite_or_null
+from demandspark.operators.quantiles import exact_quantiles
 from demandspark.schema import BINARY_FEATURES, CYCLICAL_PERIODS, NUMERIC_FEATURES
 
 
-class NotFittedError(RuntimeError):
-    """Raised when a model is used before its estimator was fitted."""
-
-
 def _require(df: DataFrame, columns: Sequence[str]) -> None:
     missing = [c for c in columns if c not in df.columns]
     if missing:
@@ -118,14 +115,12 @@ class MedianImputer(Estimator):
     def statistics(self, df: DataFrame) -> DataFrame:
         """feature, median, n_missing, n_present (rows only for columns with a value)."""
         _require(df, self.columns)
-        aggs = []
-        for i, c in enumerate(self.columns):
-            x = finite_or_null(df, c).cast("double")
-            aggs += [F.median(x).alias(f"m{i}"), F.count_if(x.isNull()).alias(f"z{i}"), F.count(x).alias(f"n{i}")]
-        parts = ", ".join(f"'{c}', m{i}, z{i}, n{i}" for i, c in enumerate(self.columns))
-        long = df.agg(*aggs).selectExpr(
-            f"stack({len(self.columns)}, {parts}) as (feature, median, n_missing, n_present)")
-        return long.filter(F.col("n_present") > 0)
+        counts = df.agg(*[F.count(finite_or_null(df, c)).alias(f"n{i}") for i, c in enumerate(self.columns)],
+                        F.count("*").alias("rows")).first()
+        present = {c: counts[f"n{i}"] for i, c in enumerate(self.columns)}
+        return df.sparkSession.createDataFrame(
+            [(c, median, counts["rows"] - present[c], present[c]) for c, (median,) in exact_quantiles(df, self.columns, [0.5]).items()],
+            "feature string, median double, n_missing bigint, n_present bigint")
 
     def _fit(self, df: DataFrame) -> "ImputerModel":
         rows = self.statistics(df).collect()

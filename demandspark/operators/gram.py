@@ -97,48 +97,3 @@ def pearson_from_moments(m: dict[str, np.ndarray]) -> np.ndarray:
     diag = np.diag(defined).copy()
     np.fill_diagonal(r, np.where(diag, 1.0, np.nan))
     return (r + r.T) / 2 if r.size else r
-
-
-def weighted_gram(df: DataFrame, columns: Sequence[str], weight_col: str,
-                  response_col: str, group_cols: Sequence[str] = ()) -> dict[tuple, dict[str, np.ndarray]]:
-    """Per group: X'WX, X'Wz and sum(w) for design columns X, weights w and response z.
-
-    A column of ones is prepended, so entry 0 is the intercept.  Rows with a
-    NULL anywhere must be removed by the caller.
-    """
-    cols = list(columns)
-    groups = list(group_cols)
-    p = len(cols) + 1
-
-    def per_partition(batches):
-        acc: dict[tuple, np.ndarray] = {}
-        for pdf in batches:
-            for key, part in _group_frames(pdf, groups):
-                x = np.column_stack([np.ones(len(part))] + [part[c].to_numpy(dtype=np.float64) for c in cols])
-                w = part[weight_col].to_numpy(dtype=np.float64)
-                z = part[response_col].to_numpy(dtype=np.float64)
-                xw = x * w[:, None]
-                block = np.zeros((p + 1, p))
-                block[:p] = xw.T @ x
-                block[p] = xw.T @ z
-                acc[key] = acc.get(key, 0) + block
-        rows = []
-        for key, block in acc.items():
-            i, j = np.indices(block.shape)
-            frame = pd.DataFrame({"_i": i.ravel(), "_j": j.ravel(), "_v": block.ravel()})
-            for g, value in zip(groups, key):
-                frame[g] = value
-            rows.append(frame)
-        if rows:
-            yield pd.concat(rows, ignore_index=True)
-
-    schema = ", ".join([f"`{g}` {df.schema[g].dataType.simpleString()}" for g in groups]
-                       + ["_i int", "_j int", "_v double"])
-    sums = (df.select(*groups, *cols, weight_col, response_col).mapInPandas(per_partition, schema)
-            .groupBy(*groups, "_i", "_j").agg(F.sum("_v").alias("_v")).collect())
-    out: dict[tuple, dict[str, np.ndarray]] = {}
-    for row in sums:
-        key = _key_tuple(row, groups)
-        block = out.setdefault(key, {"block": np.zeros((p + 1, p))})["block"]
-        block[row["_i"], row["_j"]] = row["_v"]
-    return {k: {"xtwx": v["block"][:p], "xtwz": v["block"][p]} for k, v in out.items()}

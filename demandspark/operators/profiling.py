@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandspark.functions.binning import equal_width_bin
+from demandspark.operators.quantiles import exact_quantiles
 
 
 def _stack(columns: Sequence[str], value_cast: str | None = "double",
@@ -39,21 +40,18 @@ def long_format(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (),
 def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per column.
 
-    One wide aggregation; quartiles are exact (linear interpolation at (n-1)p).
-    Spark's exact percentile keeps one count per distinct value, so its memory
-    follows the number of distinct values, not the number of rows.
+    Quartiles are exact, interpolated at position (n - 1) * p (see :mod:`.quantiles`).
     """
+    quartiles = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"c{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"),
-                 F.max(x).alias(f"hi{i}")]
-    row = df.agg(*aggs)
-    parts = ", ".join(
-        f"'{c}', c{i}, m{i}, s{i}, lo{i}, q{i}[0], q{i}[1], q{i}[2], hi{i}" for i, c in enumerate(columns))
-    return row.selectExpr(
-        f"stack({len(columns)}, {parts}) as (column, count, mean, std, min, q25, q50, q75, max)")
+                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+    r = df.agg(*aggs).first()
+    return df.sparkSession.createDataFrame(
+        [(c, r[f"c{i}"], r[f"m{i}"], r[f"s{i}"], r[f"lo{i}"], *quartiles.get(c, [None] * 3), r[f"hi{i}"]) for i, c in enumerate(columns)],
+        "column string, count bigint, mean double, std double, min double, q25 double, q50 double, q75 double, max double")
 
 
 def categorical_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -221,13 +219,8 @@ def joint_bins(df: DataFrame, x: str, y: str, bins: int = 20, x_bin: str = "x_bi
 def box_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers at the furthest values within 1.5 IQR, and outlier counts."""
     spark = df.sparkSession
-    q = df.agg(*[F.percentile(F.col(c).cast("double"), [0.25, 0.5, 0.75]).alias(f"q{i}")
-                 for i, c in enumerate(columns)]).first()
     fences = {}
-    for i, c in enumerate(columns):
-        if q[f"q{i}"] is None:
-            continue
-        q1, med, q3 = q[f"q{i}"]
+    for c, (q1, med, q3) in exact_quantiles(df, columns, [0.25, 0.5, 0.75]).items():
         iqr = q3 - q1
         fences[c] = (q1, med, q3, iqr, q1 - 1.5 * iqr, q3 + 1.5 * iqr)
     if not fences:

@@ -143,11 +143,6 @@ def table_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(F.col("position").cast("int"), "column", "data_type", "rows", "non_null")
 
 
-def first_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    """The first rows of the raw table, as a side view of :func:`table_overview`."""
-    return raw_readings(spark, tables_dir).limit(n)
-
-
 def load_cleaned_with_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the cleaned table without its calendar columns, then read it back with
     schema repair, which derives ``month`` and ``day_of_week`` again."""

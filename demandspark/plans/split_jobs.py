@@ -102,8 +102,9 @@ def cyclical_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def median_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Medians of the numeric weather features over distinct raw readings."""
-    raw = raw_readings(spark, tables_dir).dropDuplicates(["reading_id"])
-    return MedianImputer(list(NUMERIC_FEATURES)).statistics(raw)
+    raw = raw_readings(spark, tables_dir).dropDuplicates(["reading_id"]).select(*NUMERIC_FEATURES)
+    path = write_table(raw, f"{run_dir(spark, 'distinct-readings')}/readings")     # the search for medians takes several passes
+    return MedianImputer(list(NUMERIC_FEATURES)).statistics(spark.read.parquet(path))
 
 
 def mode_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
