@@ -16,6 +16,7 @@ sketches of both differ in more places than two similar sets can differ in eleme
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,6 +36,9 @@ BAND_ROWS = 4
 HUB_GROWTH = 16
 #: Words of 64 bits in a parity sketch.
 SKETCH_WORDS = 32
+#: Members of a bucket that are compared with its hubs in one group, and pairs looked at together.
+GROUP_ROWS = 4096
+PAIRS_AT_ONCE = 1 << 20
 #: Up to so many ids are broadcast to pick their texts; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -174,6 +178,54 @@ def _sketches(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(sketch, "id long, sketch array<long>")
 
 
+def _possible_pairs(rows: DataFrame) -> DataFrame:
+    """``(hub, id)`` of members of a bucket that may be similar, by their sizes, own shingles and sketches.
+
+    The members of a large bucket are dealt over several groups, and each group gets all hubs.
+    """
+    groups = F.ceil(F.col("size") / GROUP_ROWS).cast("int")
+    own = F.pmod(F.xxhash64("id"), groups).cast("int")
+    dealt = (rows.withColumn("part", F.explode(F.when(F.col("hub"), F.sequence(F.lit(0), groups - 1)).otherwise(F.array(own))))
+             .withColumn("member", F.col("part") == own).drop("size")
+             .repartition("bucket", "part").sortWithinPartitions("bucket", "part"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in itertools.chain(batches, [None]):
+            held = [b for b in (rest, batch) if b is not None and b.num_rows]
+            if not held:
+                continue
+            table = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            c = {name: table.column(name).to_numpy(zero_copy_only=False) for name in ("bucket", "part", "id", "label", "n", "most", "hub", "member")}
+            sketch = table.column("sketch").flatten().to_numpy().reshape(-1, SKETCH_WORDS)
+            starts = np.flatnonzero((np.diff(c["bucket"], prepend=c["bucket"][0] - 1) != 0) | (np.diff(c["part"], prepend=0) != 0))
+            stops = np.append(starts[1:], table.num_rows)
+            if batch is not None:                           # the last group may go on in the next batch
+                rest, starts, stops = table.slice(starts[-1]), starts[:-1], stops[:-1]
+            found = []
+            for start, stop in zip(starts, stops):
+                hubs = start + np.flatnonzero(c["hub"][start:stop])
+                members = start + np.flatnonzero(c["member"][start:stop])
+                step = max(1, PAIRS_AT_ONCE // max(len(hubs), 1))
+                for at in range(0, len(members) if len(hubs) else 0, step):
+                    h, m = hubs[:, None], members[None, at:at + step]
+                    common, both = np.minimum(c["most"][h], c["most"][m]), c["n"][h] + c["n"][m]
+                    h, m = np.nonzero((c["label"][h] != c["label"][m]) & (~c["hub"][m] | (c["id"][h] < c["id"][m]))
+                                      & (100 * common >= PERCENT * (both - common)))
+                    h, m = hubs[h], members[at + m]
+                    for k in range(0, len(h), PAIRS_AT_ONCE // 8):
+                        x, y = h[k:k + PAIRS_AT_ONCE // 8], m[k:k + PAIRS_AT_ONCE // 8]
+                        apart = np.bitwise_count(sketch[x] ^ sketch[y]).sum(axis=1, dtype=np.int64)
+                        both = c["n"][x] + c["n"][y]
+                        near = 100 * (both - apart) >= PERCENT * (both + apart)
+                        found.append((c["id"][x[near]], c["id"][y[near]]))
+            if found:
+                hub, member = map(np.concatenate, zip(*found))
+                yield pa.RecordBatch.from_arrays([pa.array(hub), pa.array(member)], ["hub", "id"])
+
+    return dealt.mapInArrow(compare, "hub long, id long")
+
+
 def _joined(members: DataFrame, texts: DataFrame) -> DataFrame:
     """``(id, label)`` of all members of shared buckets; similar members have the same label.
 
@@ -192,30 +244,22 @@ def _joined(members: DataFrame, texts: DataFrame) -> DataFrame:
                                                     F.first("size").alias("size"))
                          .filter("low <> high").filter(F.col("size") > max(done, 1)))
         rows = stored(rows.join(mixed_buckets.select("bucket"), "bucket").filter(~is_hub(done))
-                      .select("bucket", "id", "label", "n", is_hub(hubs).alias("hub")), "open")
+                      .select("bucket", "id", "label", "n", "size", is_hub(hubs).alias("hub")), "open")
         if not rows.limit(1).count():
             return labels
-        if hubs and traits is None:
-            unsettled = texts.join(rows.select("id").distinct(), "id", "left_semi")
-            traits = stored(_sketches(unsettled).join(_own_shingles(unsettled), "id", "left"), "traits")
-        # ``most``: what a document can share with another one at all
-        rows = rows.withColumn("most", F.col("n")) if traits is None else rows.join(traits, "id").withColumn(
-            "most", F.col("n") - F.coalesce("own", F.lit(0)))
-        rows = rows.filter(100 * F.col("most") >= PERCENT * F.col("n"))
-        hub = rows.filter("hub").select("bucket", *(F.col(c).alias(f"hub_{c}") for c in rows.columns if c not in ("bucket", "hub")))
-        if hubs:  # a pair may meet in many buckets; it is formed only in the first in which the hub is one
-            rows = rows.join(rows.groupBy("id").agg(F.collect_list("bucket").alias("places")), "id")
-            hub = hub.join(hub.groupBy("hub_id").agg(F.collect_list("bucket").alias("hub_places")), "hub_id")
-            apart = sum(F.bit_count(F.get("sketch", F.lit(k)).bitwiseXOR(F.get("hub_sketch", F.lit(k)))) for k in range(SKETCH_WORDS))
-            both = F.col("n") + F.col("hub_n")
-            possible = ((100 * (both - apart) >= PERCENT * (both + apart))
-                        & (F.array_min(F.array_intersect("places", "hub_places")) == F.col("bucket")))
+        if not hubs:
+            hub = rows.filter("hub").select("bucket", F.col("id").alias("hub_id"), F.col("label").alias("hub_label"), F.col("n").alias("hub_n"))
+            pairs = (rows.join(hub, "bucket").filter("label <> hub_label")
+                     .filter(100 * F.least("n", "hub_n") >= PERCENT * F.greatest("n", "hub_n")).select(F.col("hub_id").alias("hub"), "id"))
         else:
-            possible = F.lit(True)
-        common = F.least("most", "hub_most")
-        pairs = (rows.join(hub, "bucket").filter("label <> hub_label AND (NOT hub OR hub_id < id)")
-                 .filter(100 * common >= PERCENT * (F.col("n") + F.col("hub_n") - common)).filter(possible)
-                 .select(F.col("hub_id").alias("hub"), "id").distinct())
+            if traits is None:      # ``most``: how many shingles a document can share with another one at all
+                sizes = rows.select("id", "n").distinct()
+                unsettled = texts.join(sizes, "id", "left_semi")
+                traits = stored(_sketches(unsettled).join(_own_shingles(unsettled), "id", "left").join(sizes, "id")
+                                .select("id", "sketch", (F.col("n") - F.coalesce("own", F.lit(0))).alias("most"), "n")
+                                .filter(100 * F.col("most") >= PERCENT * F.col("n")).drop("n"), "traits")
+            pairs = _possible_pairs(rows.join(traits, "id"))
+        pairs = pairs.distinct()
         links = stored(_verified(pairs, texts), "near-links")
         near = labels.select("id", F.col("label").alias("a"))
         far = labels.select(F.col("id").alias("hub"), F.col("label").alias("b"))
