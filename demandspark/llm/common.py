@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from demandspark.session import run_dir
 from demandspark.sources.tables import read_table
 
+#: Eight bytes each, so a broadcast stays far below the memory of a task.
+BROADCAST_IDS = 1_000_000
+
 
 def identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(id, text)`` of the rows that have an id; a missing text counts as empty.
@@ -37,6 +40,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def without(docs: DataFrame, id_col: str, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose id is in the single column of ``dropped``; all columns stay as they are."""
-    gone = dropped.toDF("_dropped_id")
+    """``docs`` less the rows whose id is in the single column of ``dropped``; all columns stay as they are.
+
+    Up to ``BROADCAST_IDS`` ids go to the documents; more are joined by a shuffle.  Rows without an id stay.
+    """
+    gone = stored(dropped.toDF("_dropped_id"), "dropped")
+    if gone.count() <= BROADCAST_IDS:
+        gone = F.broadcast(gone)
     return docs.join(gone, docs[f"`{id_col}`"] == gone["_dropped_id"], "left_anti")

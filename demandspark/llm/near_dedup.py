@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandspark.llm.common import documents, identified, stored, without
+from demandspark.llm.common import BROADCAST_IDS, documents, identified, stored, without
 from demandspark.llm.components import component_roots
 from demandspark.llm.words import hash_strings, mixed, split_words, text_slices
 
@@ -39,8 +39,6 @@ SKETCH_WORDS = 32
 #: Members of a bucket that are compared with its hubs in one group, and pairs looked at together.
 GROUP_ROWS = 4096
 PAIRS_AT_ONCE = 1 << 20
-#: Up to so many ids are broadcast to pick their texts; more are joined by a shuffle.
-BROADCAST_IDS = 1_000_000
 
 _STEP_BITS = 24
 _CHUNK = 1 << 16
