@@ -125,7 +125,10 @@ def test_revealing_terms_are_marked_far_from_their_entity(spark):
     assert "eekeeper" not in clean[0] + clean[1] and clean[2] == rows[2][1]
 
 
-def test_backoff_model_equals_brute_force_and_adds_up_to_one(spark):
+@pytest.mark.parametrize("frequent, part", [(4_000_000, 2_000_000), (4_000_000, 300), (20, 300)])
+def test_backoff_model_equals_brute_force_and_adds_up_to_one(spark, monkeypatch, frequent, part):
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent)
+    monkeypatch.setattr(language_model, "PART_TOKENS", part)
     corpus = [(k, " ".join(random.Random(k).choices(WORDS[:12], range(12, 0, -1), k=40))) for k in range(60)]
     chains = [["<s>", *t.split(), "</s>"] for _, t in corpus]
     singles = Counter(w for c in chains for w in c[1:])
@@ -148,12 +151,21 @@ def test_backoff_model_equals_brute_force_and_adds_up_to_one(spark):
     assert all(abs(sum(after(first, w) for w in p) - 1) < 1e-9 for first in before)
     probes = [(0, ""), (1, "unseen"), *((k + 2, " ".join([*prose(k, 3), WORDS[k]])) for k in range(12)), *corpus[40:]]
     probes = [(k, " ".join(w if w in singles else "unseen" for w in t.split())) for k, (_, t) in enumerate(probes)]
-    got = {r["id"]: r for r in language_model.text_scores(frame(spark, probes), frame(spark, corpus)).collect()}
+    learned = [(k + 1000, t) for k, t in corpus]
+    probes += [(2000, ""), (2000, ""), (2000, probes[3][1])]  # repeated ids, one of them with another text
+    rows = language_model.text_scores(frame(spark, learned + probes), F.col("doc_id").between(1000, 1999)).collect()
+    assert Counter(r["id"] for r in rows) == Counter(k for k, _ in learned + probes)
+    twice = sorted(r["score"] for r in rows if r["id"] == 2000)
+    probes = probes[:-3]
+    got = {r["id"]: r for r in rows}
+    assert np.allclose(twice, sorted([got[0]["score"], got[0]["score"], got[3]["score"]]))
     for k, text in probes:
         chain = ["<s>", *text.split(), "</s>"]
         assert abs(got[k]["score"] - sum(np.log10(after(a, b)) for a, b in zip(chain, chain[1:]))) < 1e-6
+        base = sum(np.log10((singles[w] + 0.5) / (total + 0.5 * (len(singles) + 1))) for w in chain[1:])
+        assert abs(got[k]["base_score"] - base) < 1e-6
     assert got[1]["n_known"] == 1 and got[1]["n_tokens"] == 2 and got[1]["train_tokens"] == total
-    empty = language_model.text_scores(frame(spark, ODD), frame(spark, [])).collect()
+    empty = language_model.text_scores(frame(spark, ODD), F.lit(False)).collect()
     assert all(r["n_known"] == 0 and r["score"] == 0 for r in empty) and len(empty) == 6
 
 
