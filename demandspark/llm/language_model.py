@@ -14,8 +14,8 @@ count it has, and each pair that training lacks leaves a row that meets its firs
 weight later.
 
 Parts are chosen by a pair's second word, whose own count then is known there as well.
-Frequent words, whose number has a bound, are sent to all tasks, and their pairs spread by
-both words.  A pair of two very frequent words may occur in nearly every text: its texts
+Frequent words, whose number has a bound, are sent to all tasks.  Pairs that end with one
+are spread by their first word, or by both if that would fill a large share of a part.  A pair of two very frequent words may occur in nearly every text: its texts
 are spread over several parts, each of which also gets its count.
 """
 
@@ -37,10 +37,10 @@ from demandspark.session import run_dir
 
 #: Counts up to this one are discounted; higher ones are reliable as they are.
 DISCOUNTED = 7
-#: So many words are sent to all tasks; if there are more, those that make up at least one in so many tokens.
-FREQUENT_WORDS = 4_000_000
+#: At most so many words, the most frequent ones, are sent to all tasks.
+FREQUENT_WORDS = 1_000_000
 #: Tokens that a part holds on average.
-PART_TOKENS = 2_000_000
+PART_TOKENS = 1_000_000
 #: A pair may occur in so many parts, times the share of its rarer word.
 SPREAD = 64
 
@@ -89,6 +89,12 @@ class Vocabulary(NamedTuple):
         return np.where(frequent, values[np.where(frequent, codes, 0).astype(np.int64)], other)
 
 
+def _home(pair: np.ndarray, first: np.ndarray, second: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """The part that each pair belongs to."""
+    crowded = vocabulary.of(vocabulary.share, first, 0) * vocabulary.parts > 0.1
+    return np.where(second >= _HASHED, mixed(second), np.where(crowded, pair, mixed(first))) % np.uint64(vocabulary.parts)
+
+
 def _hashes(words: pa.Array) -> np.ndarray:
     return hash_strings(words) | _HASHED
 
@@ -111,22 +117,25 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _vocabulary(words: DataFrame) -> Vocabulary:
     everything, total, distinct, rows = words.agg(*(F.coalesce(c, F.lit(0)) for c in (
         F.sum("n"), F.sum("taught"), F.count_if(F.col("taught") > 0), F.count("*")))).first()
-    frequent = words if rows <= FREQUENT_WORDS else words.filter(
-        (F.col("n") * FREQUENT_WORDS >= everything) | (F.col("word") == int(_END.view(np.int64))))
-    table = frequent.toArrow()
+    least = 0
+    if rows > FREQUENT_WORDS:  # the lowest power of two that few enough words reach
+        lengths = {r["bits"]: r["words"] for r in words.groupBy(F.length(F.bin("n")).alias("bits")).agg(F.count("*").alias("words")).collect()}
+        least = next(1 << b for b in range(64) if sum(n for bits, n in lengths.items() if bits > b) <= FREQUENT_WORDS)
+    table = words.filter((F.col("n") >= least) | (F.col("word") == int(_END.view(np.int64)))).toArrow()
     hashes, n, taught = (table.column(c).to_numpy() for c in ("word", "n", "taught"))
     hashes = hashes.view(np.uint64)
     ends = hashes == _END  # as many texts start as end
     hashes, n, taught = np.append(hashes, _START), np.append(n, n[ends].sum()), np.append(taught, taught[ends].sum())
     by_rank, order = np.argsort(-n, kind="stable"), np.argsort(hashes)
-    ranks = np.empty(len(n), np.uint64)
-    ranks[by_rank] = np.arange(len(n), dtype=np.uint64)
+    ranks = np.empty(len(n), np.uint32)
+    ranks[by_rank] = np.arange(len(n), dtype=np.uint32)
     seen = {r["taught"]: r["words"] for r in words.filter(F.col("taught").between(1, DISCOUNTED + 1))
             .groupBy("taught").agg(F.count("*").alias("words")).collect()}
     ratios = discount_ratios(seen)
     left = 1 + sum(n * r * (1 - ratios[r]) for r, n in seen.items())
-    return Vocabulary(hashes[order], ranks[order], hashes[by_rank], taught[by_rank], n[by_rank] / max(everything, 1), total,
-                      distinct, ratios, left / (total + 1), 1 + everything // PART_TOKENS)
+    return Vocabulary(hashes[order], ranks[order], hashes[by_rank], taught[by_rank],
+                      (n[by_rank] / max(everything, 1)).astype(np.float32), total, distinct, ratios,
+                      left / (total + 1), 1 + everything // PART_TOKENS)
 
 
 def _pack(columns: list[np.ndarray]) -> bytes:
@@ -157,7 +166,7 @@ def _pairs_by_part(part: pa.RecordBatch, vocabulary: Vocabulary) -> Iterator[tup
     ids, versions = (part.column(c).to_numpy().view(np.uint64)[text] for c in ("id", "version"))
     learned = np.where(part.column("taught").to_numpy(zero_copy_only=False)[text], times, 0)
 
-    home = np.where(second < _HASHED, pair, mixed(second)) % np.uint64(vocabulary.parts)
+    home = _home(pair, first, second, vocabulary)
     rarer = np.minimum(vocabulary.of(vocabulary.share, first, 0), vocabulary.of(vocabulary.share, second, 0))
     spread = np.minimum(1 + rarer * SPREAD, vocabulary.parts).astype(np.uint64)
     wide = spread > 1
@@ -204,8 +213,7 @@ def _settled(number: int, blobs: list[bytes], vocabulary: Vocabulary) -> pa.Tabl
     p = np.where(n_word > 0, kept / (vocabulary.total + 1), vocabulary.unknown)
 
     # A pair that was sent to several parts adds to its first word's sums in only one of them.
-    home = np.where(second[at] < _HASHED, keys, mixed(second[at])) % np.uint64(vocabulary.parts)
-    mine = at[(n > 0) & (home == number)]
+    mine = at[(n > 0) & (_home(keys, first[at], second[at], vocabulary) == number)]
     count = n[pair[mine]]
     contexts, group = np.unique(first[mine], return_inverse=True)
     frequent = contexts < _HASHED
@@ -218,7 +226,9 @@ def _settled(number: int, blobs: list[bytes], vocabulary: Vocabulary) -> pa.Tabl
     base = np.log10((n_word + 0.5) / (vocabulary.total + 0.5 * (vocabulary.distinct + 1)))
     score = np.where(found, np.log10(np.maximum(n, 1)) - np.where(seen >= 0, np.log10(np.maximum(seen, 0) + 1), 0), np.log10(p))
     used = times > 0
-    _, one, text = np.unique(_pair_keys(ids, versions)[used], return_index=True, return_inverse=True)
+    row = _pair_keys(ids, versions)[used]  # a text's pairs stand together
+    one = np.flatnonzero(np.append(True, row[1:] != row[:-1])[:len(row)])
+    text = np.repeat(np.arange(len(one)), np.diff(one, append=len(row)))
     sums = [times, times * (n_word > 0), times * (second == end), times * base, times * score,
             *(times * (n == r) for r in range(1, DISCOUNTED + 1))]
     of_texts = _summed("text", {"id": ids[used][one], "version": versions[used][one]}, text, [s[used] for s in sums])
@@ -252,7 +262,7 @@ def text_scores(docs: DataFrame, taught: Column, id_col: str = "doc_id", text_co
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
-    texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.xxhash64(text).alias("version"), text.alias("text"),
+    texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.crc32(text).alias("version"), text.alias("text"),
                         F.coalesce(taught, F.lit(False)).alias("taught")).filter("id IS NOT NULL")
     words = stored(texts.select("text", "taught").mapInArrow(_word_counts, "word long, n long, taught long")
                    .groupBy("word").agg(F.sum("n").alias("n"), F.sum("taught").alias("taught")), "word-counts")
@@ -270,7 +280,7 @@ def text_scores(docs: DataFrame, taught: Column, id_col: str = "doc_id", text_co
     path = run_dir(spark, "word-pairs")
     columns = "id long, version long, context long, sums array<double>"
     (texts.mapInArrow(spread, "part long, pairs binary").groupBy("part").applyInArrow(settle, f"kind string, {columns}")
-     .write.partitionBy("kind").parquet(path))
+     .write.partitionBy("kind").parquet(path, compression="zstd"))
     settled = spark.read.schema(f"{columns}, kind string").parquet(path)
 
     contexts = stored(settled.filter("kind = 'context'").groupBy("context").agg(*_sums(_CONTEXT_SUMS)), "first-words")
