@@ -79,8 +79,32 @@ def _blocks(masks: list[int]) -> Column:
                                for k, m in enumerate(masks)))).alias("key")
 
 
+def _small(table: DataFrame) -> bool:
+    return table.count() <= BROADCAST_ROWS
+
+
 def _bounded(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+    return F.broadcast(table) if _small(table) else table
+
+
+def _windows(words: DataFrame, anchors: DataFrame) -> DataFrame:
+    """``(id, start, length, shingle, hashes)`` of the windows that begin at a shingle in ``anchors``, which has each with a length.
+
+    Anchors that all tasks can hold meet the texts where these are.  More of them are joined by
+    a shuffle that carries places and shingles only; each text then is fetched once.
+    """
+    place = ["id", "start", "length", "shingle"]
+    if _small(anchors):
+        windows = (_shingles(words).join(F.broadcast(anchors), "shingle")
+                   .select(*place, F.expr("slice(words, start + 1, length)").alias("window")))
+        return windows.select(*place, _hashes(F.col("window")).alias("hashes")).distinct()
+    row = ["id", "version"]  # an id can have several texts
+    words = words.withColumn("version", F.xxhash64("words"))
+    places = (_shingles(words).select(*row, "start", "shingle").join(anchors, "shingle").distinct().groupBy(*row)
+              .agg(F.collect_list(F.struct("start", "length", "shingle")).alias("places")))
+    hashed = words.dropDuplicates(row).select(*row, _hashes(F.col("words")).alias("all"))
+    found = hashed.join(places, row).select("id", "all", F.explode("places").alias("at")).select("id", "all", "at.*")
+    return found.select(*place, F.expr(f"slice(all, start + 1, length - {SHINGLE - 1})").alias("hashes")).distinct()
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -96,10 +120,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
         F.col("id").alias("item_id"), "words", F.size("words").alias("length"))
     items = stored(items.select("item_id", "length", _hashes(F.col("words")).alias("hashes")).distinct(), "items")
     anchors = stored(items.select("length", F.explode("hashes").alias("shingle")).distinct(), "anchors")
-    windows = (_shingles(_words(identified(docs, id_col, text_col))).join(_bounded(anchors), "shingle")
-               .select("id", "start", "length", "shingle", F.expr("slice(words, start + 1, length)").alias("window")))
-    windows = stored(windows.select("id", "start", "length", "shingle", _hashes(F.col("window")).alias("hashes")).distinct(),
-                     "windows")
+    windows = stored(_windows(_words(identified(docs, id_col, text_col)), anchors), "windows")
 
     masks = _masks(RADIUS + 1)
     place = ["id", "start", "length", "shingle"]

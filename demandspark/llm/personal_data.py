@@ -122,8 +122,9 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         beside = [[{"entity": e, "terms": sorted(terms)} for e, terms in neighbours(t, s).items()] if s else []
                   for t, s in zip(texts, spans)]
         kept = [t if s else None for t, s in zip(texts, spans)]
-        yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(named, pa.list_(span)), pa.array(beside, pa.list_(near)),
-                                          pa.array(kept, pa.string())], ["id", "base", "near", "text"])
+        yield pa.RecordBatch.from_arrays([part.column("doc"), part.column("version"), pa.array(named, pa.list_(span)),
+                                          pa.array(beside, pa.list_(near)), pa.array(kept, pa.string())],
+                                         ["doc", "version", "base", "near", "text"])
 
 
 def _spans_of(row: list[dict]) -> list[tuple[int, int, int]]:
@@ -183,7 +184,7 @@ def disclosures(near: DataFrame, entities: DataFrame, texts: DataFrame) -> DataF
 
 def revealing_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", generalise_at: float = GENERALISE_AT,
                     ) -> DataFrame:
-    """``(id, base, terms)`` for every row with an id.
+    """``(id, version, base, terms)`` for every row with an id, repeated ids included; ``version`` is a hash of the text.
 
     ``base`` has the ``(start, kind, end)`` of addresses and numbers.  A word that stands
     beside an entity in any document and discloses at least ``generalise_at`` of it is
@@ -192,7 +193,10 @@ def revealing_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     entity.  Places count characters.  Missing and empty texts have neither.
     """
     texts = identified(docs, id_col, text_col)
-    found = stored(texts.mapInArrow(_scan, f"id long, base array<{_SPAN}>, near array<{_NEAR}>, text string"), "personal-data")
+    scanned = texts.select(F.col("id").alias("doc"), F.xxhash64("text").alias("version"), "text").mapInArrow(
+        _scan, f"doc long, version long, base array<{_SPAN}>, near array<{_NEAR}>, text string")
+    # From here on, id numbers the rows, as several may have the same document id.
+    found = stored(scanned.withColumn("id", F.monotonically_increasing_id()), "personal-data")
     held = found.select("id", F.explode("near").alias("n")).select("id", "n.*")
     near = held.select("id", "entity", F.explode("terms").alias("term"))
     entities = held.groupBy("entity").agg(F.count("*").alias("with_entity"))
@@ -210,7 +214,8 @@ def revealing_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
            .groupBy("id").agg(F.collect_list(F.struct("term", "disclosure")).alias("telling")))
     terms = (found.filter("text IS NOT NULL").select("id", "text", "base").join(own, "id")
              .mapInArrow(_mark, f"id long, terms array<{_MARKED}>"))
-    return found.select("id", "base").join(terms, "id", "left").withColumn("terms", F.coalesce("terms", F.array()))
+    return (found.select("id", "doc", "version", "base").join(terms, "id", "left")
+            .select(F.col("doc").alias("id"), "version", "base", F.coalesce("terms", F.array()).alias("terms")))
 
 
 def sanitised(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -219,6 +224,7 @@ def sanitised(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_co
 
     Addresses and numbers give way to their kind in brackets, revealing terms to
     ``[number]``, ``[name]`` or ``[word]``, and those above ``remove_at`` to nothing.
+    Every row with an id stays, repeated ones too.
     """
     def general(word: str) -> str:
         return "[number]" if any(map(str.isdigit, word)) else "[name]" if word[:1].isupper() else "[word]"
@@ -239,7 +245,8 @@ def sanitised(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_co
                 out.append("".join([*parts, text[at:]]))
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(out, pa.string())], ["id", "text"])
 
-    return identified(docs, id_col, text_col).join(spans, "id").mapInArrow(rewrite, "id long, text string")
+    texts = identified(docs, id_col, text_col).withColumn("version", F.xxhash64("text"))
+    return texts.join(spans.dropDuplicates(["id", "version"]), ["id", "version"]).mapInArrow(rewrite, "id long, text string")
 
 
 def _written(spans: Column) -> Column:

@@ -18,7 +18,7 @@ import os
 import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -137,14 +137,25 @@ class TokenReader:
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> ChunkIds:
+def _encoder(path: str) -> tuple[ChunkIds, Callable[[str], list[str]]]:
+    """Encodes chunks; cuts a text into them as the tokenizer does, with its added tokens as chunks of their own."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # a text that spells a special token stays text
-    return ChunkIds(lambda chunks: [np.array(e.ids, np.int32) for e in
-                                    tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
+    encoder = ChunkIds(lambda chunks: [np.array(e.ids, np.int32) for e in
+                                       tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
+    added = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+    if not added:
+        return encoder, _CHUNKS.findall
+    tokens = re.compile(f"({'|'.join(map(re.escape, added))})")
+
+    def chunks(text: str) -> list[str]:
+        parts = tokens.split(text)  # every second one is an added token
+        return _CHUNKS.findall(text) if len(parts) == 1 else [
+            c for k, part in enumerate(parts) for c in ([part] if k % 2 else _CHUNKS.findall(part))]
+
+    return encoder, chunks
 
 
 def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, id_col: str = "doc_id", text_col: str = "text",
@@ -159,13 +170,13 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, id_col: str
     name = os.path.basename(tokenizer_path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer, first = _encoder(SparkFiles.get(name)), None, 0
+        (encoder, chunks), writer, first = _encoder(SparkFiles.get(name)), None, 0
         for part in text_slices(batches):
             doc_ids = part.column("id").to_numpy()
             if writer is None:
                 path, file = new_file(folder, ".tokens")
                 writer, first = TokenWriter(file, planes=planes), int(doc_ids[0])
-            ids, starts = encoder([_CHUNKS.findall(t) for t in part.column("text").to_pylist()])
+            ids, starts = encoder([chunks(t) for t in part.column("text").to_pylist()])
             writer.add(doc_ids, np.diff(starts) + 1, np.insert(ids, starts[1:], end_id))
         if writer is not None:
             yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([first]), pa.array([writer.close()])],

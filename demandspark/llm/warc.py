@@ -143,16 +143,17 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
     Of pages with equal payloads of at least ``least_revisit`` bytes, the one with the
     largest id is stored and the others refer to it.  A missing html is an empty payload,
-    a missing url is left out, and rows without an id are too.
+    a missing url is left out, and rows without an id are too.  Each row gets a record of
+    its own, also where several have the same id.
     """
     texts = identified(pages, id_col, html_col)
     hashes = stored(texts.filter(F.octet_length("text") >= least_revisit).select("id", F.unhex(F.sha1("text")).alias("sha1")),
                     "payload-digests")
     repeated = hashes.groupBy("sha1").agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
-    revisits = hashes.join(repeated, "sha1").filter("id <> refers_to").select("id", "refers_to").distinct()
+    revisits = hashes.join(repeated, "sha1").filter("id <> refers_to").select("id", "sha1", "refers_to").distinct()
     rows = (pages.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{url_col}`").cast("string").alias("url"),
                          F.coalesce(F.col(f"`{html_col}`").cast("string"), F.lit("")).alias("text"))
-            .filter("id IS NOT NULL").join(revisits, "id", "left"))
+            .filter("id IS NOT NULL").withColumn("sha1", F.unhex(F.sha1("text"))).join(revisits, ["id", "sha1"], "left"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file = writer = None

@@ -1,8 +1,11 @@
 """The text operators on small made-up rows, against brute force, round trips and known answers."""
 
+import base64
+import hashlib
 import io
 import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -87,6 +90,30 @@ def test_benchmark_passages(spark):
     assert next((r["start"], r["length"], r["similarity"]) for r in found if r["id"] == 1) == (50, 22, 1.0)
 
 
+def test_long_texts_and_repeated_ids_meet_a_benchmark_too_large_to_send(spark, monkeypatch):
+    items = [(k, " ".join(prose(50 + k, 20 + k))) for k in range(8)]
+    rows = [(1, " ".join(prose(3, 20000) + items[2][1].split() + prose(4, 300))), (1, items[4][1]), (1, items[4][1]),
+            (2, " ".join(prose(5, 200) + items[6][1].split()[:-1])), *ODD]
+    found = []
+    for limit in (decontamination.BROADCAST_ROWS, 0):
+        monkeypatch.setattr(decontamination, "BROADCAST_ROWS", limit)
+        found.append(sorted(map(tuple, decontamination.benchmark_passages(
+            frame(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect())))
+    assert found[0] == found[1] and [r[:2] for r in found[0]] == [(1, 2), (1, 4), (2, 6)]
+
+
+def test_repeated_ids_keep_their_own_personal_data(spark):
+    # invented addresses
+    rows = [(1, "ask the beekeeper at ann@mail.example.org"), (1, "no address"), (1, "or bob@mail.example.org"), (1, "no address")]
+    docs = frame(spark, rows + [(k, " ".join(prose(k, 9))) for k in range(2, 9)] + ODD)
+    spans = personal_data.revealing_spans(docs)
+    assert sorted(len(r["base"]) for r in spans.filter("id = 1").collect()) == [0, 0, 1, 1]
+    clean = personal_data.sanitised(docs, spans)
+    assert spans.count() == clean.count() == docs.filter("doc_id IS NOT NULL").count()
+    texts = [r["text"] for r in clean.filter("id = 1").collect()]
+    assert texts.count("no address") == 2 and sum("[email]" in t for t in texts) == 2
+
+
 def test_personal_data_and_revealing_terms(spark):
     # invented addresses, numbers and names
     text = "Call +49 (30) 1234567 or mail a.b@c.example.org, 10.0.0.255 but not 1.2.3.256; card 4111 1111 1111 1111."
@@ -226,6 +253,15 @@ def test_archived_pages_refer_to_the_largest_id(spark, tmp_path):
                    5: (2, "response", None)}
 
 
+def test_pages_with_one_id_get_a_record_each(spark, tmp_path):
+    rows = [(1, "u", "same"), (1, "u", "other"), (2, "u", "same"), (2, "u", "same"), (3, "u", "other")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = warc.read_archives(warc.write_archives(pages, str(tmp_path / "a"))).collect()
+    digests = {t: base64.b32encode(hashlib.sha1(t.encode()).digest()).decode() for t in ("same", "other")}
+    assert sorted((r["page_id"], r["payload_digest"], r["refers_to"] or 0) for r in got) == sorted(
+        [(1, digests["same"], 2), (1, digests["other"], 3), (2, digests["same"], 0), (2, digests["same"], 0), (3, digests["other"], 0)])
+
+
 @pytest.mark.parametrize("planes", [token_store.BYTE_PLANES, token_store.BIT_PLANES])
 def test_token_file_round_trip(planes):
     random_ids = np.random.default_rng(0)
@@ -244,12 +280,15 @@ def test_token_ids_equal_the_tokenizer(spark, tmp_path):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    rows = [r for r in ODD if r[0]] + [(1, "It's  a\n\n test ,\x1c x　　y 12\t3 "), (2, " lead"), (3, "don't  \n z")]
-    plain = Tokenizer.from_file(path)
-    sizes = {i: len(plain.encode(t or "", add_special_tokens=False).ids) + 1 for i, t in rows}
+    rows = [r for r in ODD if r[0]] + [(1, "It's  a\n\n test ,\x1c x　　y 12\t3 "), (2, " lead"), (3, "don't  \n z"),
+                                    (4, "a <|endoftext|> b"), (5, "<|endoftext|><|endoftext|>  x<|endoftext|"), (6, "it  <|endoftext|>'s")]
+    plain, expected, start = Tokenizer.from_file(path), [], 0
+    for i, text in sorted(rows, key=lambda r: r[0]):
+        ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, token_store.END_ID], "<u4")
+        expected.append((i, start, len(ids), zlib.crc32(ids.tobytes())))
+        start += len(ids)
     files = token_store.write_tokens(frame(spark, rows), path, str(tmp_path / "t"))
-    got = token_store.read_tokens(files).orderBy("start").collect()
-    assert {r["doc_id"]: r["n_tokens"] for r in got} == sizes and [r["doc_id"] for r in got] == sorted(sizes)
+    assert list(map(tuple, token_store.read_tokens(files).orderBy("start").collect())) == expected
 
 
 def test_pieces_restore_every_text_and_are_best(spark):
