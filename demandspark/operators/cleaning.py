@@ -130,6 +130,11 @@ def clean_readings(raw: DataFrame) -> CleanResult:
     return CleanResult(clean, quarantine, violations)
 
 
+def valid_readings(raw: DataFrame) -> DataFrame:
+    """All valid rows in their cleaned form, corrections and repeats included."""
+    return _clean_projection(typed_readings(raw).filter(F.col("_rule").isNull()))
+
+
 def clean_lines(typed: DataFrame, order: tuple[str, ...], extra: tuple[str, ...] = ()) -> DataFrame:
     """Valid typed rows reduced to the latest per key by ``order`` (which may use ``extra``)."""
     valid = _clean_projection(typed.filter(F.col("_rule").isNull()), extra)

@@ -15,6 +15,7 @@ from demandspark.schema import CLEAN_COLUMNS
 from demandspark.session import shared_dir
 from demandspark.sources.tables import read_table, table_path
 from demandspark.streaming.feeds import start_feed_stream
+from demandspark.streaming.late import LATE_COLUMNS, start_late_totals
 from demandspark.streaming.readings import StreamPaths, source_stream, start_cleaning_stream
 
 
@@ -54,6 +55,13 @@ def stream_city_hourly_totals(spark: SparkSession, tables_dir: str) -> DataFrame
                             ["city_code", "date", "hour", "total", "stations", "functioning_stations"])
 
 
+def stream_city_hourly_totals_late(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rentals per city and hour when the hour's window closed, and what readings that came later change."""
+    paths = _stream_paths(spark, "stream-late", tables_dir)
+    start_late_totals(spark, _table_stream(spark, tables_dir, "bike_hours"), paths).awaitTermination()
+    return read_partitioned(spark, paths.totals, LATE_COLUMNS)
+
+
 def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the deliveries stream into the readings table; return it once caught up."""
     paths = _stream_paths(spark, "stream-feeds", tables_dir)

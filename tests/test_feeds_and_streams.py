@@ -3,14 +3,17 @@ import datetime as dt
 import io
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from demandspark.operators.cleaning import cleaned_readings
 from demandspark.operators.upsert import merge_latest, read_partitioned
 from demandspark.plans.feed_jobs import ingest_deliveries, stage_lines
+from demandspark.plans.sql import statement
 from demandspark.schema import CLEAN_COLUMNS, KEY, RAW_HEADERS
 from demandspark.sources.feeds import header_report
 from demandspark.sources.tables import read_table
+from demandspark.streaming.late import LATE_COLUMNS, closed_and_final_totals, start_late_totals
 from demandspark.streaming.readings import StreamPaths, source_stream, start_cleaning_stream
 
 HEADER = ",".join(RAW_HEADERS)
@@ -94,3 +97,30 @@ def test_stream_resumes_without_loss_or_duplicates(spark, small_dir, tmp_path):
     assert got.count() == want.count()
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
     assert os.path.isdir(paths.checkpoint)
+
+
+def test_late_totals_equal_sql_after_a_restart(spark, small_dir, tmp_path):
+    duckdb = pytest.importorskip("duckdb")
+    raw = read_table(spark, small_dir, "bike_hours")
+    landing, paths = tmp_path / "landing", StreamPaths(str(tmp_path / "late"))
+    parts = [F.col("reading_id") % 3 == 0, F.col("reading_id") % 3 > 0, F.col("reading_id") % 10 == 0]  # the last repeats rows
+    for k, part in enumerate(parts):
+        raw.filter(part).coalesce(1).write.parquet(str(landing / f"part{k}"))
+        if k != 1:
+            stream = source_stream(spark, str(landing / "*"), raw.schema, max_files_per_trigger=1)
+            start_late_totals(spark, stream.select(*raw.columns), paths).awaitTermination()
+    got = read_partitioned(spark, paths.totals, LATE_COLUMNS)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW bike_hours AS SELECT * FROM read_parquet('{os.path.join(small_dir, 'bike_hours.parquet')}')")
+    want = con.sql(statement("stream_city_hourly_totals_late")).fetchall()
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+    assert any(r[5] for r in want) and got.schema["hour"].dataType.simpleString() == "smallint"
+
+
+def test_late_readings_change_only_the_final_total(spark):
+    columns = "station_id long, date date, hour smallint, city_code string, rented_bike_count long, ingested_at timestamp, reading_id long, late boolean, late_id long"
+    day, key = dt.date(2024, 3, 1), (dt.date(2024, 3, 1), 5, "A")
+    rows = [(1, *key, 10, T0, 1, False, 0), (1, *key, 12, T0 + dt.timedelta(days=3), 2, True, 2),
+            (2, *key, 7, T0 + dt.timedelta(days=4), 3, True, 3)]
+    got = closed_and_final_totals(spark.createDataFrame(rows, columns)).collect()
+    assert list(map(tuple, got)) == [("A", day, 5, 10, 19, 9, 2)]
