@@ -298,7 +298,9 @@ def text_scores(docs: DataFrame, taught: Column, id_col: str = "doc_id", text_co
                  k == _TEXT_SUMS.index("score") + 1, F.col("score")).otherwise(0.0)).alias("sums")))
     discounted = sum((F.col(f"pairs_{r}") * float(np.log10(ratios[r])) for r in range(1, DISCOUNTED + 1)), F.col("score"))
     each = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))  # equal rows were added up
-    return (settled.filter("kind = 'text'").select(*row, "sums").union(later).groupBy(*row).agg(*_sums(_TEXT_SUMS))
+    # A text has a row in nearly every part.  Tasks that read many parts add most of them up before the shuffle.
+    of_texts = settled.filter("kind = 'text'").select(*row, "sums").coalesce(2 * spark.sparkContext.defaultParallelism)
+    return (of_texts.union(later).groupBy(*row).agg(*_sums(_TEXT_SUMS))
             .select("id", *((F.col(c) / F.col("copies")).cast("long").alias(f"n_{c}") for c in ("tokens", "known")),
                     F.lit(vocabulary.total).cast("long").alias("train_tokens"), (F.col("base") / F.col("copies")).alias("base_score"),
                     (discounted / F.col("copies")).alias("score"), each.alias("copy")).drop("copy"))
