@@ -51,7 +51,8 @@ def validate_readings_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest arrival per (station, stripped date text, hour), with the number of versions."""
-    raw = raw_readings(spark, tables_dir).withColumn("_date_key", strip_space("date"))
+    raw = raw_readings(spark, tables_dir).select("reading_id", "station_id", "date", "hour", "rented_bike_count", "ingested_at",
+                                                 strip_space("date").alias("_date_key"))
     latest = latest_per_key(raw, ("station_id", "_date_key", "hour"),
                             ("ingested_at", "reading_id"), count_distinct="reading_id")
     return latest.select("reading_id", "station_id", "date", "hour", "rented_bike_count",

@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 
-from demandspark.operators.cleaning import (ValidationError, clean_readings, raise_first_violation,
+from demandspark.operators.cleaning import (ValidationError, clean_readings, cleaned_readings, raise_first_violation,
                                             strict_violations)
 
 RAW = ("reading_id bigint, station_id bigint, city_code string, date string, hour bigint, "
@@ -54,3 +54,8 @@ def test_strict_report_raises_first_rule(spark):
     with pytest.raises(ValidationError) as err:
         raise_first_violation(report)
     assert err.value.rule == "hour"
+
+
+def test_readings_are_shuffled_before_they_are_sorted(spark, small_dir):
+    plan = cleaned_readings(spark.read.parquet(f"{small_dir}/bike_hours.parquet"))._jdf.queryExecution().sparkPlan().toString()
+    assert 0 < plan.rfind("max_by") < plan.rfind("Exchange")       # the plan is printed from its result down to the files
