@@ -124,3 +124,18 @@ def test_late_readings_change_only_the_final_total(spark):
             (2, *key, 7, T0 + dt.timedelta(days=4), 3, True, 3)]
     got = closed_and_final_totals(spark.createDataFrame(rows, columns)).collect()
     assert list(map(tuple, got)) == [("A", day, 5, 10, 19, 9, 2)]
+
+
+def test_a_repeated_merge_writes_nothing(spark, tmp_path):
+    rows = spark.range(40).selectExpr("id AS station", "date_add(DATE'2024-01-01', int(id % 4)) AS date", "1 AS version")
+    table = str(tmp_path / "table")
+    merge_latest(spark, rows, table, str(tmp_path / "first"), ("station", "date"), ("version",))
+    files = sorted(tmp_path.glob("table/*/*.parquet"))
+    merge_latest(spark, rows, table, str(tmp_path / "second"), ("station", "date"), ("version",))
+    assert sorted(tmp_path.glob("table/*/*.parquet")) == files
+    newer = rows.filter("station = 5").withColumn("version", F.lit(2))
+    counts = merge_latest(spark, rows.filter("station != 5").unionByName(newer), table, str(tmp_path / "third"), ("station", "date"), ("version",))
+    assert counts == {"merged": 40, "inserted": 0, "replaced": 1}
+    kept = sorted(tmp_path.glob("table/*/*.parquet"))
+    assert {f.parent.name for f in set(files) - set(kept)} == {"date=2024-01-02"}
+    assert spark.read.parquet(table).count() == 40
