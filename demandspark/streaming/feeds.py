@@ -19,7 +19,7 @@ def ingest_batch(spark: SparkSession, files: DataFrame, epoch: int, paths: Strea
     lines = stage_lines(spark, files, f"{staging}/lines")
     clean, quarantine = ingest_deliveries(lines, stations)
     quarantine.write.mode("overwrite").parquet(f"{paths.quarantine}/batch={epoch}")
-    merge_latest(spark, clean, paths.cleaned, f"{staging}/merge", KEY, ORDER)
+    merge_latest(spark, clean, paths.cleaned, f"{staging}/merge", KEY, ORDER, together=("date", "hour"))
 
 
 def start_feed_stream(spark: SparkSession, stream: DataFrame, stations: DataFrame, paths: StreamPaths,

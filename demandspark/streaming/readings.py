@@ -72,7 +72,7 @@ def clean_batch(spark: SparkSession, batch: DataFrame, epoch: int, paths: Stream
     result = clean_readings(batch)
     result.quarantine.write.mode("overwrite").parquet(f"{paths.quarantine}/batch={epoch}")
     clean = result.clean
-    merge_latest(spark, clean, paths.cleaned, paths.staging(epoch), KEY, ORDER)
+    merge_latest(spark, clean, paths.cleaned, paths.staging(epoch), KEY, ORDER, together=("date", "hour"))
     if with_totals and table_exists(spark, paths.cleaned):
         touched = clean.select("date").distinct()
         current = spark.read.parquet(paths.cleaned).join(touched, "date", "left_semi")
