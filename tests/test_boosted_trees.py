@@ -5,10 +5,10 @@ import shutil
 import numpy as np
 import pytest
 
-from demandspark.operators import boosting
+from demandspark.operators import boosting, trees
 from demandspark.operators.boosting import BinnedRows, Plan, TweedieBoosting, cross_validate
 from demandspark.operators.metrics import mean_deviances
-from demandspark.operators.trees import Settings
+from demandspark.operators.trees import Cells, Growth, Settings
 from demandspark.sources.shared import load_parameters, save_parameters, shared_table
 
 
@@ -34,6 +34,25 @@ def test_passes_over_spread_cells_grow_the_same_trees(rows, monkeypatch):
         assert np.allclose(list(one.deviance.values()), list(other.deviance.values()))
 
 
+def test_cells_counted_in_blocks_grow_exactly_the_same_trees(monkeypatch):
+    rng = np.random.default_rng(2)
+    bins, labels = rng.integers(0, 9, (3, 900)).astype(np.uint8), rng.random(900) * 5
+
+    def grown(at_once):
+        monkeypatch.setattr(trees, "CELLS_AT_ONCE", at_once)
+        growth = Growth(Settings(4, 0.3, 8), [9] * 3, 0.5)
+        cells = Cells(bins, np.ones(900), labels, np.full(900, 0.5), growth.first, 1.5)
+        while not growth.done:
+            while growth.wanted():
+                growth.take(cells.histograms(growth.wanted()))
+                cells.descend(growth.tree)
+            cells.add(growth.finish_tree())
+        assert np.allclose(cells.score, 0.5 + sum(np.array(t.value)[t.leaf_of(bins)] for t in growth.trees))
+        return growth.trees
+
+    assert grown(7) == grown(10_000) and len(grown(7)[0].value) == 15
+
+
 def test_cross_validation_scores_the_rows_left_out(rows):
     settings = [Settings(4, 0.3, 6), Settings(2, 0.3, 6), Settings(3, 0.1, 4)]
     scores = {(k, fold): (n, d) for k, fold, n, d in cross_validate(rows, list("abc"), "label", "fold", settings)}
