@@ -1,6 +1,8 @@
 """Boosted trees: both ways of growing agree, folds are left out, and shared tables and parameters."""
 
+import pickle
 import shutil
+import time
 
 import numpy as np
 import pytest
@@ -53,6 +55,22 @@ def test_cells_counted_in_blocks_grow_exactly_the_same_trees(monkeypatch):
     assert grown(7) == grown(10_000) and len(grown(7)[0].value) == 15
 
 
+def test_unpickled_cells_are_counted_as_fast_as_new_ones():
+    """Tasks get the cells by broadcast, so unpickled; np.add.at takes many times as long for such arrays."""
+    rng = np.random.default_rng(3)
+    arrays = rng.integers(0, 200, (8, 100_000)).astype(np.uint8), np.ones(100_000), rng.random(100_000), np.zeros(100_000)
+
+    def seconds(bins, n, labels, score):
+        cells, times = Cells(bins, n, labels, score, np.arange(9) * 200, 1.5), []
+        for _ in range(5):
+            start = time.perf_counter()
+            cells.histograms([0])
+            times.append(time.perf_counter() - start)
+        return min(times)
+
+    assert seconds(*pickle.loads(pickle.dumps(arrays))) < 5 * seconds(*arrays)
+
+
 def test_cross_validation_scores_the_rows_left_out(rows):
     settings = [Settings(4, 0.3, 6), Settings(2, 0.3, 6), Settings(3, 0.1, 4)]
     scores = {(k, fold): (n, d) for k, fold, n, d in cross_validate(rows, list("abc"), "label", "fold", settings)}
