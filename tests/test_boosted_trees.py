@@ -11,7 +11,7 @@ from demandspark.operators import boosting, trees
 from demandspark.operators.boosting import BinnedRows, Plan, TweedieBoosting, cross_validate
 from demandspark.operators.metrics import mean_deviances
 from demandspark.operators.trees import Cells, Growth, Settings
-from demandspark.sources.shared import load_parameters, save_parameters, shared_table
+from demandspark.sources.shared import load_parameters, save_parameters, shared_table, unsorted_partitions
 
 
 @pytest.fixture(scope="module")
@@ -99,6 +99,22 @@ def test_shared_table_is_built_once_per_source(spark, tmp_path):
     assert shared_table(spark, "halves", source, build).count() == 7 and len(built) == 2
 
 
+def test_partitioned_tables_are_written_without_sorting(spark, tmp_path):
+    """A sort by partition folder would hold all rows of a task; without it the rows keep their order."""
+    source, name = str(tmp_path / "source.parquet"), "spark.sql.maxConcurrentOutputFileWriters"
+    spark.range(20).write.parquet(source)
+    before = spark.conf.get(name)
+
+    def build():
+        return spark.range(0, 20, 1, 1).selectExpr("id % 2 as part", "id")
+
+    with unsorted_partitions(spark):
+        assert int(spark.conf.get(name)) > 1
+    table = shared_table(spark, "unsorted", source, build, partition_by=["part"])
+    assert spark.conf.get(name) == before
+    assert sorted(map(tuple, table.collect())) == sorted((k % 2, k) for k in range(20))
+
+
 def test_latest_parameters_count(spark, tmp_path):
     source = str(tmp_path)
     assert load_parameters(spark, source, "glm") is None
