@@ -80,3 +80,9 @@ def test_category_frequencies_order(spark):
         P.category_frequencies(df, ["nope"])
     with pytest.raises(ValueError):
         P.category_frequencies(df, [])
+
+
+def test_histogram_bins_each_value_only_by_its_own_column(spark):
+    got = P.histograms(spark.createDataFrame([(0.0, 5), (1.0, None), (2.0, 7)], "a double, b int"), {"a": 2, "b": 2})
+    assert {(r["column"], r["bin"]): r["count"] for r in got.collect()} == {("a", 1): 1, ("a", 2): 2, ("b", 1): 1, ("b", 2): 1}
+    assert " = a)" not in got._jdf.queryExecution().optimizedPlan().toString()
