@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from demandspark.operators.cleaning import clean_readings
+from demandspark.operators.cleaning import clean_readings, valid_readings
 from demandspark.operators.upsert import merge_latest, table_exists
 from demandspark.schema import KEY
 
@@ -55,10 +55,10 @@ def source_stream(spark: SparkSession, source_dir: str, schema: StructType, glob
 
 
 def city_hour_totals(cleaned: DataFrame) -> DataFrame:
-    """Rentals, stations and functioning stations per (city, date, hour)."""
+    """Rentals, stations and functioning stations per (city, date, hour); a station has one cleaned row an hour."""
     return cleaned.groupBy("city_code", "date", "hour").agg(
-        F.sum("rented_bike_count").alias("total"), F.count_distinct("station_id").alias("stations"),
-        F.count_distinct(F.when(F.col("functioning_day") == "Yes", F.col("station_id"))).alias("functioning_stations"))
+        F.sum("rented_bike_count").alias("total"), F.count("station_id").alias("stations"),
+        F.count(F.when(F.col("functioning_day") == "Yes", F.col("station_id"))).alias("functioning_stations"))
 
 
 def clean_batch(spark: SparkSession, batch: DataFrame, epoch: int, paths: StreamPaths,
@@ -71,10 +71,9 @@ def clean_batch(spark: SparkSession, batch: DataFrame, epoch: int, paths: Stream
     """
     result = clean_readings(batch)
     result.quarantine.write.mode("overwrite").parquet(f"{paths.quarantine}/batch={epoch}")
-    clean = result.clean
-    merge_latest(spark, clean, paths.cleaned, paths.staging(epoch), KEY, ORDER, together=("date", "hour"))
+    merge_latest(spark, result.clean, paths.cleaned, paths.staging(epoch), KEY, ORDER, together=("date", "hour"))
     if with_totals and table_exists(spark, paths.cleaned):
-        touched = clean.select("date").distinct()
+        touched = valid_readings(batch).select("date").distinct()
         current = spark.read.parquet(paths.cleaned).join(touched, "date", "left_semi")
         totals = city_hour_totals(current).hint("rebalance", "date")
         (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

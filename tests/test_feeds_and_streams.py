@@ -14,7 +14,7 @@ from demandspark.schema import CLEAN_COLUMNS, KEY, RAW_HEADERS
 from demandspark.sources.feeds import header_report
 from demandspark.sources.tables import read_table
 from demandspark.streaming.late import LATE_COLUMNS, closed_and_final_totals, start_late_totals
-from demandspark.streaming.readings import StreamPaths, source_stream, start_cleaning_stream
+from demandspark.streaming.readings import StreamPaths, city_hour_totals, source_stream, start_cleaning_stream
 
 HEADER = ",".join(RAW_HEADERS)
 T0 = dt.datetime(2024, 3, 1)
@@ -139,3 +139,11 @@ def test_a_repeated_merge_writes_nothing(spark, tmp_path):
     kept = sorted(tmp_path.glob("table/*/*.parquet"))
     assert {f.parent.name for f in set(files) - set(kept)} == {"date=2024-01-02"}
     assert spark.read.parquet(table).count() == 40
+
+
+def test_city_totals_count_stations_without_repeating_rows(spark):
+    rows = spark.createDataFrame([(1, "C1", 5, 3, "Yes"), (2, "C1", 5, 4, "No"), (3, "C1", 6, 1, "Yes")],
+                                 "station_id long, city_code string, hour int, rented_bike_count long, functioning_day string")
+    totals = city_hour_totals(rows.withColumn("date", F.lit(dt.date(2024, 1, 1))))
+    assert sorted(tuple(r)[2:] for r in totals.collect()) == [(5, 7, 2, 1), (6, 1, 1, 1)]
+    assert "Expand" not in totals._jdf.queryExecution().optimizedPlan().toString()
